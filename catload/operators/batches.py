@@ -106,3 +106,10 @@ def failed_batch_sample(batched: DataFrame, ledger: DataFrame, batch_size: int,
         .join(failed, "batch_id", "left_semi")
         .select("batch_id", "seq", "raw")
     )
+
+
+# Reference SQL (DuckDB dialect) for assign_batches at the default size.
+ASSIGN_BATCHES_SQL = """
+WITH s AS (SELECT row_number() OVER (ORDER BY line_id) - 1 AS seq FROM meta_lines)
+SELECT CAST(seq AS BIGINT) AS seq, CAST(seq // 10000 + 1 AS BIGINT) AS batch_id FROM s
+"""

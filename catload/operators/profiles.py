@@ -186,3 +186,21 @@ def reject_examples(rejected_lines: DataFrame, k: int = EXAMPLES_PER_GROUP) -> D
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# profiles above. seq is the 0-based rank of line_id.
+
+REPEATED_SOURCE_LINES_SQL = """
+WITH s AS (SELECT row_number() OVER (ORDER BY line_id) - 1 AS seq, raw FROM meta_lines)
+SELECT MIN(seq) AS first_seq, MAX(seq) AS last_seq, COUNT(*) AS n_copies
+FROM s WHERE raw IS NOT NULL GROUP BY raw HAVING COUNT(*) > 1
+"""
+
+LATE_LINES_SQL = """
+WITH s AS (SELECT row_number() OVER (ORDER BY line_id) - 1 AS seq, source_file, fetched_at FROM meta_lines),
+m AS (SELECT *, MAX(fetched_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+      FROM s)
+SELECT seq, source_file, fetched_at, (epoch_us(latest_before) - epoch_us(fetched_at)) / 1e6 AS lag_seconds
+FROM m WHERE fetched_at IS NOT NULL AND fetched_at < latest_before
+"""

@@ -157,3 +157,79 @@ def validate_table_specs(specs: DataFrame) -> DataFrame:
         )
         .drop("_name_ok", "_clusters_ok")
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the
+# reports above. Copies of a log row share its log_id, so DISTINCT removes them.
+
+RUN_SUMMARY_FROM_LOG_SQL = """
+WITH b AS (SELECT DISTINCT * FROM batch_log),
+per_run AS (
+  SELECT run_id,
+         SUM(n_raw) FILTER (WHERE status = 'ok') AS total_records,
+         COUNT(*) FILTER (WHERE status = 'ok') AS ok,
+         COUNT(*) FILTER (WHERE status <> 'ok') AS failed,
+         SUM(n_valid) FILTER (WHERE status = 'ok') AS rows_written
+  FROM b GROUP BY run_id),
+j AS (
+  SELECT r.run_id,
+         CAST(COALESCE(p.total_records, 0) AS BIGINT) AS total_records,
+         CAST(COALESCE(p.ok, 0) AS BIGINT) AS total_batches,
+         CAST(COALESCE(p.failed, 0) AS BIGINT) AS failed_batches,
+         CAST(COALESCE(p.rows_written, 0) AS BIGINT) AS rows_written,
+         (epoch_us(r.ended_at) - epoch_us(r.started_at)) / 1e6 AS execution_time
+  FROM ingest_runs r LEFT JOIN per_run p ON r.run_id = p.run_id)
+SELECT run_id, total_records, total_batches, failed_batches, rows_written,
+       CASE WHEN total_batches + failed_batches > 0
+            THEN round(100.0 * total_batches / (total_batches + failed_batches), 1) END AS success_pct,
+       CASE WHEN total_batches > 0
+            THEN round(100.0 * (total_batches - failed_batches) / total_batches, 1) END AS net_success_pct,
+       execution_time,
+       CASE WHEN execution_time > 0 THEN total_records / execution_time
+            WHEN execution_time IS NOT NULL THEN 0.0 END AS avg_rate
+FROM j
+"""
+
+FAILED_BATCH_REPORT_SQL = """
+WITH b AS (SELECT DISTINCT * FROM batch_log WHERE status <> 'ok'),
+k AS (
+  SELECT *, list_filter(string_split(error, chr(10)),
+                        lambda l: length(l) > 0 AND NOT regexp_matches(l, '^[ \t:]')) AS lines
+  FROM b)
+SELECT status,
+       CASE WHEN len(lines) > 0 THEN split_part(lines[len(lines)], ':', 1) END AS error_kind,
+       COUNT(*) AS n_batches, COUNT(DISTINCT run_id) AS n_runs, MIN(started_at) AS first_started
+FROM k GROUP BY ALL
+"""
+
+UNFINISHED_RUNS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM batch_log),
+per_run AS (
+  SELECT run_id, COUNT(*) AS n_batches, COUNT(*) FILTER (WHERE status = 'ok') AS n_ok,
+         greatest(MAX(finished_at), MAX(started_at)) AS last_logged
+  FROM b GROUP BY run_id)
+SELECT r.run_id, r.target_table, r.exit_status,
+       CAST(COALESCE(p.n_batches, 0) AS BIGINT) AS n_batches,
+       CAST(COALESCE(p.n_ok, 0) AS BIGINT) AS n_ok,
+       COALESCE(p.last_logged, r.started_at) AS last_seen
+FROM ingest_runs r LEFT JOIN per_run p ON r.run_id = p.run_id
+WHERE r.ended_at IS NULL OR r.exit_status IS DISTINCT FROM 'completed'
+"""
+
+DAILY_LOAD_VOLUME_SQL = """
+WITH b AS (SELECT DISTINCT * FROM batch_log WHERE status = 'ok')
+SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS load_date,
+       COUNT(DISTINCT run_id) AS n_runs, COUNT(*) AS n_batches,
+       CAST(SUM(n_raw) AS BIGINT) AS n_records, CAST(SUM(n_valid) AS BIGINT) AS n_valid
+FROM b GROUP BY 1
+"""
+
+VALIDATE_RUN_SETTINGS_SQL = """
+SELECT run_id,
+       CASE WHEN batch_size < 1 THEN 1 ELSE batch_size END AS effective_batch_size,
+       CASE WHEN max_batches > 0 THEN max_batches END AS effective_limit,
+       COALESCE(write_mode IN ('append', 'overwrite'), false) AS mode_ok,
+       COALESCE(len(string_split(target_table, '.')) = 3
+                AND list_bool_and(list_transform(string_split(target_table, '.'), lambda p: length(p) > 0)), false) AS name_ok
+FROM ingest_runs
+"""
