@@ -62,8 +62,8 @@ def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFr
     is_partition of a created table, from the catalog."""
     declared = {c.name: c.default_expr for c in spec.columns}
     schema = spark.table(table).schema
-    db, name = table.split(".")[-2:]
-    parts = {c.name for c in spark.catalog.listColumns(name.strip("`"), db.strip("`")) if c.isPartition}
+    qualified = ".".join(table.split(".")[-2:])
+    parts = {c.name for c in spark.catalog.listColumns(qualified) if c.isPartition}
     rows = [
         (i + 1, f.name, f.dataType.simpleString(), declared.get(f.name), f.name in parts)
         for i, f in enumerate(schema.fields)

@@ -130,9 +130,13 @@ def insert(df: DataFrame, table: str, mode: str = "append", cluster_by=CLUSTER_C
     if cluster_by:
         out = clustered(out, cluster_by, partition_by)
     writer = out.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
-    writer.insertInto(table, overwrite=(mode == "overwrite"))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic" if replace_partitions else "static")
+    try:
+        writer.insertInto(table, overwrite=(mode == "overwrite"))
+    finally:
+        spark.conf.set(key, previous)
 
 
 def insert_by_name(df: DataFrame, table: str) -> None:
