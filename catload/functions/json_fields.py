@@ -1,14 +1,18 @@
 """Column expressions that turn loosely typed JSON values into target types.
 
-Every rule here is a built-in Spark expression, so a whole record converts
+Every rule here is a built-in Spark SQL expression, so a whole record converts
 inside whole-stage code generation with no Python in the task. Two views of a
 record are combined:
 
-* a VARIANT of the whole line (``parse_record``), which tells the JSON kind of
-  each value and rejects malformed text, duplicate keys and bare ``NaN``;
+* a VARIANT of the whole line (``wrap_record`` / ``record_from_wrapped``),
+  which tells the JSON kind of each value and rejects malformed text,
+  duplicate keys and bare ``NaN``;
 * the text of each value (``from_json`` with string fields), which keeps
   strings decoded, numbers as written and nested values as compact JSON with
   keys in source order.
+
+The rules are written as SQL text over column names (the ``*_sql``
+functions); ``F.expr`` turns one rule into one column in a single call.
 """
 
 from __future__ import annotations
@@ -32,6 +36,15 @@ _PLAIN_INTEGER = r"^-?\d+$"
 KINDS = ("array", "boolean", "null", "number", "object", "string")
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def wrap_record(raw: Column) -> Column:
     """VARIANT of the array ``[raw, marker]``; see ``record_from_wrapped``.
 
@@ -43,14 +56,24 @@ def wrap_record(raw: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END_MARK}"]')))
 
 
-def record_from_wrapped(wrapped: Column) -> Column:
+def record_from_wrapped_sql(wrapped: str) -> str:
     """VARIANT of the line when it held exactly one strict JSON value, else NULL."""
-    complete = F.coalesce(
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-        & F.variant_get(wrapped, "$[2]", "variant").isNull(),
-        F.lit(False),
+    return (
+        f"CASE WHEN coalesce(try_variant_get({wrapped}, '$[1]', 'string') = {sql_string(_END_MARK)}"
+        f" AND variant_get({wrapped}, '$[2]', 'variant') IS NULL, false)"
+        f" THEN variant_get({wrapped}, '$[0]', 'variant') END"
+    )
+
+
+def record_from_wrapped(wrapped: Column) -> Column:
+    return F.when(
+        F.coalesce(
+            (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
+            & F.variant_get(wrapped, "$[2]", "variant").isNull(),
+            F.lit(False),
+        ),
+        F.variant_get(wrapped, "$[0]", "variant"),
     )
-    return F.when(complete, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def first_char(raw: Column) -> Column:
@@ -58,31 +81,36 @@ def first_char(raw: Column) -> Column:
     return F.regexp_extract(raw, f"^{_JSON_BLANK}*(.)", 1)
 
 
-def kind_from_first_char(first: Column) -> Column:
-    """JSON kind of a line that parsed, from its first non-blank character."""
+def parse_status_sql(raw: str, doc: str, first: str) -> str:
+    """'object', 'not_an_object' or 'malformed_json' for a raw line."""
     return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
+        f"CASE WHEN {raw} IS NULL THEN 'not_an_object' WHEN {doc} IS NULL THEN 'malformed_json'"
+        f" WHEN {first} = '{{' THEN 'object' ELSE 'not_an_object' END"
     )
 
 
-def parse_status(raw: Column, doc: Column, first: Column) -> Column:
-    """'object', 'not_an_object' or 'malformed_json' for a raw line."""
+def kind_from_schema_sql(schema: str) -> str:
+    """JSON kind from ``schema_of_variant`` of a value; NULL when absent.
+
+    The rules below also accept 'plain': a string or number whose text alone
+    decides the rule (see ``parse_lines``).
+    """
     return (
-        F.when(raw.isNull(), "not_an_object")
-        .when(doc.isNull(), "malformed_json")
-        .when(first == "{", "object")
-        .otherwise("not_an_object")
+        f"CASE WHEN {schema} IS NULL THEN CAST(NULL AS STRING) WHEN {schema} = 'VOID' THEN 'null'"
+        f" WHEN startswith({schema}, 'OBJECT') THEN 'object' WHEN startswith({schema}, 'ARRAY') THEN 'array'"
+        f" WHEN {schema} = 'STRING' THEN 'string' WHEN {schema} = 'BOOLEAN' THEN 'boolean' ELSE 'number' END"
     )
 
 
-def kind_from_schema(value_schema: Column) -> Column:
-    """JSON kind from ``schema_of_variant`` of a value; NULL when absent."""
-    s = value_schema
+def key_schema_sql(doc: str, key: str) -> str:
+    """``schema_of_variant`` of top-level ``key`` of an object VARIANT."""
+    path = "$['" + key + "']"
+    return f"schema_of_variant(variant_get({doc}, {sql_string(path)}, 'variant'))"
+
+
+def variant_kind(value: Column) -> Column:
+    """JSON kind of a VARIANT value; NULL when the value is absent."""
+    s = F.schema_of_variant(value)
     return (
         F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s == "VOID", "null")
@@ -94,79 +122,61 @@ def kind_from_schema(value_schema: Column) -> Column:
     )
 
 
-def key_schema(doc: Column, key: str) -> Column:
-    """``schema_of_variant`` of top-level ``key`` of an object VARIANT."""
-    return F.schema_of_variant(F.variant_get(doc, f"$['{key}']", "variant"))
-
-
-def variant_kind(value: Column) -> Column:
-    """JSON kind of a VARIANT value; NULL when the value is absent."""
-    return kind_from_schema(F.schema_of_variant(value))
-
-
-def _is_container(kind: Column) -> Column:
-    return kind.isin("object", "array")
-
+def _empty_container_sql(kind: str, text: str) -> str:
+    return f"({kind} IN ('object', 'array') AND {text} IN ('{{}}', '[]'))"
 
-def _is_empty_container(kind: Column, text: Column) -> Column:
-    return _is_container(kind) & text.isin("{}", "[]")
 
-
-def as_string_list(kind: Column, text: Column) -> Column:
+def as_string_list_sql(kind: str, text: str) -> str:
     """A JSON array as a list of element texts; anything else as []."""
-    return F.when(
-        kind == "array", F.from_json(text, "array<string>")
-    ).otherwise(F.array().cast("array<string>"))
+    return f"CASE WHEN {kind} = 'array' THEN from_json({text}, 'array<string>') ELSE CAST(array() AS ARRAY<STRING>) END"
 
 
-def as_text(kind: Column, text: Column) -> Column:
+def as_text_sql(kind: str, text: str) -> str:
     """A value as text: strings as decoded, numbers as written, booleans as
     'True'/'False', non-empty containers as compact JSON, empty ones NULL."""
     return (
-        F.when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
-        .when(kind == "boolean", F.when(text == "true", "True").otherwise("False"))
-        .when(_is_empty_container(kind, text), F.lit(None).cast("string"))
-        .otherwise(text)
+        f"CASE WHEN {kind} IS NULL OR {kind} = 'null' THEN CAST(NULL AS STRING)"
+        f" WHEN {kind} = 'boolean' THEN CASE WHEN {text} = 'true' THEN 'True' ELSE 'False' END"
+        f" WHEN {_empty_container_sql(kind, text)} THEN CAST(NULL AS STRING) ELSE {text} END"
     )
 
 
-def as_double(kind: Column, text: Column) -> tuple[Column, Column]:
-    """(value, ok) for a double field.
-
-    ok is false when the value cannot convert, which rejects the record.
-    """
-    decimal = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    string_ok = text.rlike(DECIMAL_TEXT)
+def as_double_sql(kind: str, text: str) -> tuple[str, str]:
+    """(value, ok) for a double field; ok false rejects the record."""
+    pattern = sql_string(DECIMAL_TEXT)
     value = (
-        F.when(kind == "number", text.try_cast("double"))
-        .when(kind == "boolean", F.when(text == "true", 1.0).otherwise(0.0))
-        .when((kind == "string") & string_ok, decimal.try_cast("double"))
+        f"CAST(CASE WHEN {kind} = 'number' THEN try_cast({text} AS DOUBLE)"
+        f" WHEN {kind} = 'boolean' THEN CASE WHEN {text} = 'true' THEN 1.0D ELSE 0.0D END"
+        f" WHEN {kind} IN ('string', 'plain') AND {text} RLIKE {pattern}"
+        f" THEN try_cast(regexp_extract({text}, {pattern}, 1) AS DOUBLE) END AS DOUBLE)"
     )
     ok = (
-        F.when(kind.isNull() | kind.isin("null", "number", "boolean"), True)
-        .when(_is_container(kind), _is_empty_container(kind, text))
-        .otherwise(string_ok)
+        f"coalesce(CASE WHEN {kind} IS NULL OR {kind} IN ('null', 'number', 'boolean') THEN true"
+        f" WHEN {kind} IN ('object', 'array') THEN {_empty_container_sql(kind, text)}"
+        f" ELSE {text} RLIKE {pattern} END, false)"
     )
-    return value.cast("double"), F.coalesce(ok, F.lit(False))
+    return value, ok
 
 
-def as_bigint(kind: Column, text: Column) -> tuple[Column, Column]:
+def as_bigint_sql(kind: str, text: str) -> tuple[str, str]:
     """(value, ok) for a 64-bit integer field; numbers truncate toward zero."""
-    number = F.when(
-        text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")
-    ).otherwise(text.try_cast("decimal(38,9)").try_cast("bigint"))
-    digits = F.regexp_extract(text, INTEGER_TEXT, 1)
+    pattern = sql_string(INTEGER_TEXT)
+    number = (
+        f"CASE WHEN {text} RLIKE {sql_string(_PLAIN_INTEGER)} THEN try_cast({text} AS BIGINT)"
+        f" ELSE try_cast(try_cast({text} AS DECIMAL(38,9)) AS BIGINT) END"
+    )
     value = (
-        F.when(kind == "number", number)
-        .when(kind == "boolean", F.when(text == "true", 1).otherwise(0).cast("bigint"))
-        .when((kind == "string") & text.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
+        f"CAST(CASE WHEN {kind} = 'number' THEN {number}"
+        f" WHEN {kind} = 'boolean' THEN CASE WHEN {text} = 'true' THEN 1L ELSE 0L END"
+        f" WHEN {kind} IN ('string', 'plain') AND {text} RLIKE {pattern}"
+        f" THEN try_cast(regexp_extract({text}, {pattern}, 1) AS BIGINT) END AS BIGINT)"
     )
     ok = (
-        F.when(kind.isNull() | kind.isin("null", "boolean"), True)
-        .when(_is_container(kind), _is_empty_container(kind, text))
-        .otherwise(value.isNotNull())
+        f"coalesce(CASE WHEN {kind} IS NULL OR {kind} IN ('null', 'boolean') THEN true"
+        f" WHEN {kind} IN ('object', 'array') THEN {_empty_container_sql(kind, text)}"
+        f" ELSE ({value}) IS NOT NULL END, false)"
     )
-    return value.cast("bigint"), F.coalesce(ok, F.lit(False))
+    return value, ok
 
 
 def double_from_string(text: Column) -> tuple[Column, Column]:

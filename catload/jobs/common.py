@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catload.operators import batches as B
 from catload.operators.records import DEFAULT_T, normalize, parse_lines, valid_rows
-from catload.sources.lines import read_lines, with_seq
+from catload.sources.lines import read_lines, spread, with_seq
 from catload.sources.tables import read_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines with seq."""
-    return with_seq(read_lines(spark, tables_dir))
+    """Raw lines with seq, spread over the available cores."""
+    return spread(with_seq(read_lines(spark, tables_dir)))
 
 
-def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_lines(lines(spark, tables_dir))
+def parsed(spark: SparkSession, tables_dir: str, exact_kinds: bool = False) -> DataFrame:
+    return parse_lines(lines(spark, tables_dir), exact_kinds)
 
 
 def normalized(spark: SparkSession, tables_dir: str, at: datetime | None = DEFAULT_T,

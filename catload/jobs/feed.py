@@ -69,7 +69,7 @@ def conform_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def field_kind_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.field_kind_profile(C.parsed(spark, tables_dir))
+    return P.field_kind_profile(C.parsed(spark, tables_dir, exact_kinds=True))
 
 
 def unknown_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def unknown_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def details_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.details_key_profile(C.parsed(spark, tables_dir))
+    return P.details_key_profile(C.parsed(spark, tables_dir, exact_kinds=True))
 
 
 def null_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

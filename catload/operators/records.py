@@ -12,63 +12,108 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from catload.functions import json_fields as jf
-from catload.schema import DECLARED_AS_TEXT, DECLARED_KEYS, LIST_FIELDS, TARGET_COLUMNS, TEXT_FIELDS
+from catload.schema import DECLARED_AS_TEXT, DECLARED_KEYS, DECLARED_WITH_LISTS, LIST_FIELDS, TARGET_COLUMNS, TEXT_FIELDS
 
 DEFAULT_T = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 REJECT_REASONS = ("malformed_json", "not_an_object", "bad_average_rating", "bad_rating_number")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+# When a value's text alone cannot decide its rule. Outside these cases a
+# string and a number with the same text convert alike, so the VARIANT need
+# not be asked for the value's kind.
+_AMBIGUOUS_TEXT = {
+    **{k: "startswith({t}, '[')" for k in LIST_FIELDS},
+    **{k: "{t} IN ('true', 'false', '{{}}', '[]')" for k in TEXT_FIELDS},
+    "average_rating": "({t} IN ('true', 'false') OR startswith({t}, '[') OR startswith({t}, '{{'))",
+    "rating_number": "NOT ({t} RLIKE '^-?[0-9]+$')",
+}
+
+
+def _kind_sql(key: str, exact: bool, lists_parsed: bool) -> str:
+    exact_kind = jf.kind_from_schema_sql(jf.key_schema_sql("doc", key))
+    if exact:
+        return exact_kind
+    if lists_parsed and key in LIST_FIELDS:
+        return "CAST(NULL AS STRING)"
+    text = f"txt.{jf.quoted(key)}"
+    return (
+        f"CASE WHEN {text} IS NULL THEN 'null' WHEN {_AMBIGUOUS_TEXT[key].format(t=text)} THEN {exact_kind}"
+        f" ELSE 'plain' END"
+    )
+
+
+def parse_lines(lines: DataFrame, exact_kinds: bool = False) -> DataFrame:
     """Add parse_status, doc (VARIANT), txt (declared keys as text) and kind
     (declared keys' JSON kinds). doc, txt and kind are NULL unless the line
     is a JSON object.
 
-    Each costly step (the VARIANT parse, the text parse, one schema per key)
-    sits in its own column so that it runs once per line.
+    With ``exact_kinds`` every declared key gets its JSON kind (NULL when
+    absent), as the profiles need. Otherwise the kind is looked up only when
+    the text leaves the rule open: 'null' stands for absent or null and
+    'plain' for a string or number whose text decides the rule alone. This
+    skips most VARIANT lookups, the costliest step after the parse.
+
+    List keys are read as lists in the same text parse when from_json may
+    return partial results (the default); a value that is not an array then
+    reads as NULL and becomes []. Otherwise they are read as text and parsed
+    again when their kind is 'array'.
+
+    Each costly step (the VARIANT parse, the text parse) sits in its own
+    column so that it runs once per line.
     """
-    is_object = F.col("parse_status") == "object"
+    is_object = "parse_status = 'object'"
+    spark = lines.sparkSession
+    lists_parsed = spark.conf.get("spark.sql.json.enablePartialResults", "true").lower() == "true"
+    text_schema = DECLARED_WITH_LISTS if lists_parsed else DECLARED_AS_TEXT
+    kinds = ", ".join(f"{jf.sql_string(k)}, {_kind_sql(k, exact_kinds, lists_parsed)}" for k in DECLARED_KEYS)
     return (
-        lines.withColumn("_wrapped", jf.wrap_record(F.col("raw")))
-        .withColumn("_first", jf.first_char(F.col("raw")))
-        .withColumn("_doc", jf.record_from_wrapped(F.col("_wrapped")))
-        .withColumn("parse_status", jf.parse_status(F.col("raw"), F.col("_doc"), F.col("_first")))
-        .withColumn("doc", F.when(is_object, F.col("_doc")))
-        .withColumn("txt", F.when(is_object, F.from_json(F.col("raw"), DECLARED_AS_TEXT)))
-        .withColumn(
-            "_schemas",
-            F.when(is_object, F.struct(*[jf.key_schema(F.col("doc"), k).alias(k) for k in DECLARED_KEYS])),
-        )
-        .withColumn(
-            "kind",
-            F.when(is_object, F.struct(*[jf.kind_from_schema(F.col("_schemas")[k]).alias(k) for k in DECLARED_KEYS])),
-        )
-        .drop("_wrapped", "_first", "_doc", "_schemas")
+        lines.withColumns({"_wrapped": jf.wrap_record(F.col("raw")), "_first": jf.first_char(F.col("raw"))})
+        .withColumn("_doc", F.expr(jf.record_from_wrapped_sql("_wrapped")))
+        .withColumn("parse_status", F.expr(jf.parse_status_sql("raw", "_doc", "_first")))
+        .withColumns({
+            "doc": F.expr(f"CASE WHEN {is_object} THEN _doc END"),
+            "txt": F.when(F.expr(is_object), F.from_json(F.col("raw"), text_schema)),
+        })
+        .withColumn("kind", F.expr(f"CASE WHEN {is_object} THEN named_struct({kinds}) END"))
+        .drop("_wrapped", "_first", "_doc")
     )
 
 
-def _txt(key: str) -> Column:
-    return F.col("txt")[key]
+def _txt(key: str) -> str:
+    return f"txt.{jf.quoted(key)}"
 
 
-def _kind(key: str) -> Column:
-    return F.col("kind")[key]
+def _kind(key: str) -> str:
+    return f"kind.{jf.quoted(key)}"
 
 
-def list_columns() -> list[Column]:
-    return [jf.as_string_list(_kind(k), _txt(k)).alias(k) for k in LIST_FIELDS]
+def _lists_parsed(parsed: DataFrame) -> bool:
+    txt = parsed.schema["txt"].dataType
+    return isinstance(txt[LIST_FIELDS[0]].dataType, ArrayType)
+
+
+def _list_sql(parsed: DataFrame, key: str) -> str:
+    if _lists_parsed(parsed):
+        return f"coalesce({_txt(key)}, CAST(array() AS ARRAY<STRING>))"
+    return jf.as_string_list_sql(_kind(key), _txt(key))
+
+
+def list_columns(parsed: DataFrame) -> list[Column]:
+    return [F.expr(_list_sql(parsed, k)).alias(k) for k in LIST_FIELDS]
 
 
 def text_columns() -> list[Column]:
-    return [jf.as_text(_kind(k), _txt(k)).alias(k) for k in TEXT_FIELDS]
+    return [F.expr(jf.as_text_sql(_kind(k), _txt(k))).alias(k) for k in TEXT_FIELDS]
 
 
 def rating_columns() -> tuple[tuple[Column, Column], tuple[Column, Column]]:
-    return jf.as_double(_kind("average_rating"), _txt("average_rating")), jf.as_bigint(
-        _kind("rating_number"), _txt("rating_number")
-    )
+    rating, rating_ok = jf.as_double_sql(_kind("average_rating"), _txt("average_rating"))
+    count, count_ok = jf.as_bigint_sql(_kind("rating_number"), _txt("rating_number"))
+    return (F.expr(rating), F.expr(rating_ok)), (F.expr(count), F.expr(count_ok))
 
 
 def stamp_columns(at: datetime | None = None) -> list[Column]:
@@ -93,7 +138,7 @@ def object_records(parsed: DataFrame) -> DataFrame:
 
 
 def array_or_empty(parsed: DataFrame) -> DataFrame:
-    return object_records(parsed).select("seq", *list_columns())
+    return object_records(parsed).select("seq", *list_columns(parsed))
 
 
 def coerce_double(parsed: DataFrame) -> DataFrame:
@@ -130,25 +175,28 @@ def normalize(parsed: DataFrame, at: datetime | None = None, keep: tuple[str, ..
 
     Rejected lines keep NULL in all target columns. Unknown keys are dropped.
     """
-    (rating, rating_ok), (count, count_ok) = rating_columns()
+    _, rating_ok = jf.as_double_sql(_kind("average_rating"), _txt("average_rating"))
+    _, count_ok = jf.as_bigint_sql(_kind("rating_number"), _txt("rating_number"))
     reason = (
-        F.when(F.col("parse_status") != "object", F.col("parse_status"))
-        .when(~rating_ok, "bad_average_rating")
-        .when(~count_ok, "bad_rating_number")
+        f"CASE WHEN parse_status <> 'object' THEN parse_status WHEN NOT {rating_ok} THEN 'bad_average_rating'"
+        f" WHEN NOT {count_ok} THEN 'bad_rating_number' END"
     )
+    rating, _ = jf.as_double_sql(_kind("average_rating"), _txt("average_rating"))
+    count, _ = jf.as_bigint_sql(_kind("rating_number"), _txt("rating_number"))
     typed = {
-        **{k: jf.as_string_list(_kind(k), _txt(k)) for k in LIST_FIELDS},
-        **{k: jf.as_text(_kind(k), _txt(k)) for k in TEXT_FIELDS},
+        **{k: _list_sql(parsed, k) for k in LIST_FIELDS},
+        **{k: jf.as_text_sql(_kind(k), _txt(k)) for k in TEXT_FIELDS},
         "average_rating": rating,
         "rating_number": count,
     }
     stamps = dict(zip(("ingestion_timestamp", "ingestion_date"), stamp_columns(at)))
-    with_reason = parsed.withColumn("reject_reason", reason)
-    valid = F.col("reject_reason").isNull()
+    with_reason = parsed.withColumn("reject_reason", F.expr(reason))
     out = []
     for c in TARGET_COLUMNS:
-        expr = typed[c] if c in typed else stamps[c]
-        out.append(F.when(valid, expr).alias(c))
+        if c in typed:
+            out.append(F.expr(f"CASE WHEN reject_reason IS NULL THEN {typed[c]} END").alias(c))
+        else:
+            out.append(F.when(F.col("reject_reason").isNull(), stamps[c]).alias(c))
     return with_reason.select(*keep, *out, "reject_reason")
 
 

@@ -62,6 +62,12 @@ DATA_SCHEMA = StructType([StructField(c, _spark_type(c), True) for c in DATA_COL
 # Every declared key read as text; from_json keeps nested values as compact JSON.
 DECLARED_AS_TEXT = StructType([StructField(c, StringType(), True) for c in DECLARED_KEYS])
 
+# The same with list keys read as lists of element texts. A value that is not
+# an array reads as NULL for that key only (partial results of from_json).
+DECLARED_WITH_LISTS = StructType([
+    StructField(c, ArrayType(StringType(), True) if c in LIST_FIELDS else StringType(), True) for c in DECLARED_KEYS
+])
+
 # Raw feed: one row per source line.
 LINES_SCHEMA = StructType([
     StructField("line_id", LongType(), False),

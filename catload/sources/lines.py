@@ -98,3 +98,17 @@ def with_seq(df: DataFrame, order_col: str = "line_id", seq_col: str = "seq") ->
         .withColumn(seq_col, (F.col("_off") + F.col("_pos") - F.col("_first_pos")).cast("bigint"))
         .drop("_part", "_pos", "_first_pos", "_off")
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    A feed stored as a few large row groups reads as one or two tasks, which
+    would leave the JSON parsing on one core. Inputs with at least as many
+    splits as cores, as at cluster scale, are left as they are, so this adds
+    no shuffle there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

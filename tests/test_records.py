@@ -169,3 +169,18 @@ def test_stamps_use_one_instant_and_its_utc_date(spark):
     rows = R.valid_rows(R.normalize(R.parse_lines(lines), late)).select("ingestion_timestamp", "ingestion_date").distinct().collect()
     assert len(rows) == 1
     assert str(rows[0]["ingestion_date"]) == "2024-03-09"
+
+
+def test_rules_without_partial_json_results(spark):
+    key = "spark.sql.json.enablePartialResults"
+    spark.conf.set(key, "false")
+    try:
+        lines = with_seq(odd_lines(spark))
+        got = {r["seq"]: r.asDict() for r in R.normalize(R.parse_lines(lines), T0).collect()}
+    finally:
+        spark.conf.set(key, "true")
+    for r in lines.collect():
+        reason, row = M.normalize(r["raw"])
+        assert got[r["seq"]]["reject_reason"] == reason
+        if row:
+            assert all(got[r["seq"]][c] == row[c] for c in M.DECLARED)
