@@ -26,7 +26,7 @@ def batch_ledger(spark: SparkSession, tables_dir: str, batch_size: int | None =
     """Writes the ledger as a table and returns it."""
     ledger, _ = C.ledger(spark, tables_dir, batch_size, failing_batches)
     path = f"{session.run_dir(spark, 'batch_ledger')}/batch_ledger"
-    ledger.write.mode("overwrite").parquet(path)
+    ledger.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -43,7 +43,7 @@ def failed_batch_sample(spark: SparkSession, tables_dir: str, batch_size: int |
     records = session.checkpoint(C.batched(spark, tables_dir, size))
     ledger = B.batch_ledger(records, failing_batches)
     path = f"{session.run_dir(spark, 'failed_batch_sample')}/quarantine_failed_samples"
-    B.failed_batch_sample(records, ledger, size).write.mode("overwrite").parquet(path)
+    B.failed_batch_sample(records, ledger, size).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -60,7 +60,7 @@ def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every reject to a quarantine table and returns it."""
     rejects = R.rejected_rows(C.normalized(spark, tables_dir, keep=("seq", "raw"))).select("seq", "raw", "reject_reason")
     path = f"{session.run_dir(spark, 'rejected_records')}/quarantine_rejects"
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+MAX_ROUNDS = 10_000
 
 
 def product_links(valid: DataFrame) -> DataFrame:
@@ -56,5 +56,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint=None) ->
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node_id", F.col("label").alias("component_id"))
+            return labels.select("node_id", F.col("label").alias("component_id"))
+    raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
