@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catload import session
 from catload.operators import batches as B
 from catload.operators.records import DEFAULT_T, normalize, parse_lines, valid_rows
 from catload.sources.lines import read_lines, spread, with_seq
@@ -44,10 +45,14 @@ def batched(spark: SparkSession, tables_dir: str, batch_size: int | None) -> Dat
 
 def ledger(spark: SparkSession, tables_dir: str, batch_size: int | None = B.DEFAULT_BATCH_SIZE,
            failing_batches=()) -> tuple[DataFrame, int]:
-    """The batch ledger and the number of batches."""
+    """The batch ledger, checkpointed to the shared folder, and the number of
+    batches. The ledger has one row per batch; reports read it several times
+    (block totals and running windows), so it is materialised once instead of
+    re-running the parse for each read."""
     size = B.effective_batch_size(batch_size)
     n_batches = math.ceil(line_count(spark, tables_dir) / size)
-    return B.batch_ledger(batched(spark, tables_dir, size), failing_batches), n_batches
+    ledger = B.batch_ledger(batched(spark, tables_dir, size), failing_batches)
+    return session.checkpoint(ledger), n_batches
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

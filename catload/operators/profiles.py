@@ -143,10 +143,24 @@ def late_lines(lines: DataFrame, n_lines: int) -> DataFrame:
 
 
 def dangling_bought_together(valid: DataFrame) -> DataFrame:
-    refs = valid.select(F.explode(F.array_distinct(F.filter("bought_together", lambda x: x.isNotNull()))).alias("ref_id"))
-    counts = refs.groupBy("ref_id").agg(F.count(F.lit(1)).alias("n_referencing"))
-    described = valid.where(F.col("parent_asin").isNotNull()).select(F.col("parent_asin").alias("ref_id")).distinct()
-    return counts.join(described, "ref_id", "left_anti")
+    """Referenced ids that no valid row describes, with the number of rows
+    referencing each. One pass emits every id in a row with its role (listed
+    once per row, or described) and one grouped aggregate decides."""
+    refs = F.transform(
+        F.array_distinct(F.filter("bought_together", lambda x: x.isNotNull())),
+        lambda x: F.struct(x.alias("ref_id"), F.lit(1).alias("refs"), F.lit(0).alias("described")),
+    )
+    own = F.when(
+        F.col("parent_asin").isNotNull(),
+        F.array(F.struct(F.col("parent_asin").alias("ref_id"), F.lit(0).alias("refs"), F.lit(1).alias("described"))),
+    ).otherwise(F.array().cast("array<struct<ref_id:string,refs:int,described:int>>"))
+    roles = valid.select(F.inline(F.concat(refs, own)))
+    return (
+        roles.groupBy("ref_id")
+        .agg(F.sum("refs").cast("bigint").alias("n_referencing"), F.max("described").alias("_described"))
+        .where((F.col("_described") == 0) & (F.col("n_referencing") > 0))
+        .drop("_described")
+    )
 
 
 def source_file_summary(normalized_lines: DataFrame) -> DataFrame:

@@ -59,14 +59,14 @@ def shared_folder(spark: SparkSession, label: str) -> str:
 
 def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFrame:
     """position, column_name, data_type, default_expr (as declared) and
-    is_partition of a created table, from the catalog."""
-    declared = {c.name: c.default_expr for c in spec.columns}
-    schema = spark.table(table).schema
+    is_partition for each declared column of a created table, in declared
+    order, with types and partitioning read from the catalog."""
+    fields = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
     qualified = ".".join(table.split(".")[-2:])
     parts = {c.name for c in spark.catalog.listColumns(qualified) if c.isPartition}
     rows = [
-        (i + 1, f.name, f.dataType.simpleString(), declared.get(f.name), f.name in parts)
-        for i, f in enumerate(schema.fields)
+        (i + 1, c.name, fields[c.name], c.default_expr, c.name in parts)
+        for i, c in enumerate(spec.columns)
     ]
     return spark.createDataFrame(
         rows, "position int, column_name string, data_type string, default_expr string, is_partition boolean"
