@@ -67,18 +67,23 @@ def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_seq(df: DataFrame, order_col: str = "line_id", seq_col: str = "seq") -> DataFrame:
+def id_stats(df: DataFrame, order_col: str = "line_id") -> tuple[int, int | None, int | None]:
+    """(rows, least id, greatest id) from one aggregate over the id column."""
+    row = df.agg(F.count(F.col(order_col)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    return row["n"], row["lo"], row["hi"]
+
+
+def with_seq(df: DataFrame, order_col: str = "line_id", seq_col: str = "seq",
+             stats: tuple[int, int | None, int | None] | None = None) -> DataFrame:
     """Add ``seq``, the 0-based rank of the unique column ``order_col``.
 
     When the ids are dense (the usual case for source positions) the rank is
-    ``id - min(id)``, a narrow projection. Otherwise rows are range-partitioned
+    ``id - min(id)``, a narrow projection. ``stats`` may pass the result of
+    ``id_stats`` when the caller has it. Otherwise rows are range-partitioned
     on the id and sorted within each range; each range's count is prefix-summed
     on a table with one row per range, which is broadcast back.
     """
-    stats = df.agg(
-        F.count(F.col(order_col)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")
-    ).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    n, lo, hi = stats or id_stats(df, order_col)
     if n == 0:
         return df.withColumn(seq_col, F.lit(None).cast("bigint"))
     if hi - lo + 1 == n:
