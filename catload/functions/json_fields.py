@@ -33,8 +33,6 @@ DECIMAL_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 _PLAIN_INTEGER = r"^-?\d+$"
 
-KINDS = ("array", "boolean", "null", "number", "object", "string")
-
 
 def sql_string(text: str) -> str:
     """A SQL string literal holding ``text``."""

@@ -8,8 +8,6 @@ inside every task before the shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,10 +196,6 @@ def reject_examples(rejected_lines: DataFrame, k: int = EXAMPLES_PER_GROUP) -> D
     return ranked.where(F.col("_r") <= k).select("config", "reject_reason", "seq", "raw")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # Reference SQL (DuckDB dialect) over the stored tables, used to test the
 # profiles above. seq is the 0-based rank of line_id.
 

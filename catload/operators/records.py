@@ -19,8 +19,6 @@ from catload.schema import DECLARED_AS_TEXT, DECLARED_KEYS, DECLARED_WITH_LISTS,
 
 DEFAULT_T = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
-REJECT_REASONS = ("malformed_json", "not_an_object", "bad_average_rating", "bad_rating_number")
-
 
 # When a value's text alone cannot decide its rule. Outside these cases a
 # string and a number with the same text convert alike, so the VARIANT need

@@ -57,7 +57,6 @@ def _spark_type(name: str):
 
 
 PRODUCT_SCHEMA = StructType([StructField(c, _spark_type(c), True) for c in TARGET_COLUMNS])
-DATA_SCHEMA = StructType([StructField(c, _spark_type(c), True) for c in DATA_COLUMNS])
 
 # Every declared key read as text; from_json keeps nested values as compact JSON.
 DECLARED_AS_TEXT = StructType([StructField(c, StringType(), True) for c in DECLARED_KEYS])

@@ -3,7 +3,6 @@
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from catload.operators import records as R
 from catload.schema import LINES_SCHEMA
