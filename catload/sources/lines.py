@@ -17,6 +17,8 @@ from catload.schema import LINES_SCHEMA
 from catload.sources.tables import read_table
 
 ROWS_PER_RANGE = 1_000_000
+# Largest split table that is broadcast; above it the offsets are joined by key.
+MAX_BROADCAST_SPLITS = 500_000
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str = "meta_lines") -> DataFrame:
@@ -31,7 +33,8 @@ def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     split comes from ``monotonically_increasing_id``. One small row per split
     (its file, start offset and row count) is enough to turn that into a line
     number within the file and a position across all files; the split table
-    is broadcast back. ``fetched_at`` is the file's modification time.
+    is joined back, broadcast when its size bound allows. ``fetched_at`` is the
+    file's modification time.
     """
     text = (
         spark.read.text(path)
@@ -55,8 +58,11 @@ def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(overall), F.lit(0)).alias("_all_off"),
     )
     within = F.col("_pos") - F.col("_first_pos")
+    # Splits never outnumber read partitions plus files.
+    bound = text.rdd.getNumPartitions() + len(text.inputFiles())
+    small = F.broadcast(offsets) if bound <= MAX_BROADCAST_SPLITS else offsets
     return (
-        text.join(F.broadcast(offsets), ["_part", "_file", "_start"])
+        text.join(small, ["_part", "_file", "_start"])
         .select(
             (F.col("_all_off") + within).cast("bigint").alias("line_id"),
             F.col("_file").alias("source_file"),
