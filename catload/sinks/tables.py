@@ -7,6 +7,8 @@ belongs to the external connector's options (``export``).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,18 +84,29 @@ def create_table(
     return table
 
 
-def clustered(df: DataFrame, cluster_by=CLUSTER_COLUMNS, partition_by: str | None = PARTITION_COLUMN) -> DataFrame:
+def range_count(spark: SparkSession, expected_rows: int | None = None) -> int:
+    """Number of key ranges for a clustered write: one per ROWS_PER_FILE rows
+    when the row count is known, else the session's shuffle partitions (AQE
+    merges ranges that turn out small)."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if expected_rows is None:
+        return configured
+    return max(1, math.ceil(expected_rows / ROWS_PER_FILE))
+
+
+def clustered(df: DataFrame, cluster_by=CLUSTER_COLUMNS, partition_by: str | None = PARTITION_COLUMN,
+              expected_rows: int | None = None) -> DataFrame:
     """Lay rows out so each file holds one sorted, non-overlapping range of the
     clustering keys within its date partition.
 
     A range shuffle on (date, keys, tiebreak) sends each key range to one task
     and each task sorts its rows. The hash tiebreak lets a very large
-    (category, store) group span several tasks instead of one.
+    (category, store) group span several tasks instead of one. Ranges are
+    sized from ``expected_rows`` when the caller knows it.
     """
     keys = ([partition_by] if partition_by else []) + list(cluster_by)
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tiebreak")
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = range_count(df.sparkSession, expected_rows)
     return (
         df.withColumn("_tiebreak", tiebreak)
         .repartitionByRange(parts, *keys, "_tiebreak")
@@ -103,11 +116,11 @@ def clustered(df: DataFrame, cluster_by=CLUSTER_COLUMNS, partition_by: str | Non
 
 
 def write_path(df: DataFrame, path: str, mode: str = "append", partition_by: str | None = PARTITION_COLUMN,
-               cluster_by=CLUSTER_COLUMNS) -> None:
+               cluster_by=CLUSTER_COLUMNS, expected_rows: int | None = None) -> None:
     """Write to a Parquet folder, partitioned by day and clustered."""
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
-    out = clustered(df, cluster_by, partition_by) if cluster_by else df
+    out = clustered(df, cluster_by, partition_by, expected_rows) if cluster_by else df
     writer = out.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -115,7 +128,8 @@ def write_path(df: DataFrame, path: str, mode: str = "append", partition_by: str
 
 
 def insert(df: DataFrame, table: str, mode: str = "append", cluster_by=CLUSTER_COLUMNS,
-           partition_by: str | None = PARTITION_COLUMN, replace_partitions: bool = False) -> None:
+           partition_by: str | None = PARTITION_COLUMN, replace_partitions: bool = False,
+           expected_rows: int | None = None) -> None:
     """Insert rows into an existing table.
 
     append adds rows without deduplication; overwrite replaces the whole table
@@ -128,7 +142,7 @@ def insert(df: DataFrame, table: str, mode: str = "append", cluster_by=CLUSTER_C
     columns = spark.table(table).columns
     out = df.select(*columns)
     if cluster_by:
-        out = clustered(out, cluster_by, partition_by)
+        out = clustered(out, cluster_by, partition_by, expected_rows)
     writer = out.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
