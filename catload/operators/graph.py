@@ -44,17 +44,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint=None) ->
             .agg(F.min("label").alias("_nb"))
         )
         stepped = labels.join(from_neighbours, "node_id", "left").select(
-            "node_id", F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label"))).alias("label")
+            "node_id",
+            F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label"))).alias("label"),
+            F.col("label").alias("_old"),
         )
         parent = stepped.select(F.col("node_id").alias("label"), F.col("label").alias("_grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node_id", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        new_label = F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label")))
+        jumped = cut(
+            stepped.join(parent, "label", "left").select(
+                "node_id", new_label.alias("label"), (new_label != F.col("_old")).alias("_changed")
+            )
         )
-        jumped = cut(jumped)
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node_id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.drop("_changed")
+        if jumped.where(F.col("_changed")).limit(1).count() == 0:
             return labels.select("node_id", F.col("label").alias("component_id"))
     raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
