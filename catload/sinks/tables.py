@@ -84,13 +84,8 @@ def create_table(
     return table
 
 
-def range_count(spark: SparkSession, expected_rows: int | None = None) -> int:
-    """Number of key ranges for a clustered write: one per ROWS_PER_FILE rows
-    when the row count is known, else the session's shuffle partitions (AQE
-    merges ranges that turn out small)."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if expected_rows is None:
-        return configured
+def range_count(expected_rows: int) -> int:
+    """Number of key ranges for a clustered write: one per ROWS_PER_FILE rows."""
     return max(1, math.ceil(expected_rows / ROWS_PER_FILE))
 
 
@@ -102,17 +97,18 @@ def clustered(df: DataFrame, cluster_by=CLUSTER_COLUMNS, partition_by: str | Non
     A range shuffle on (date, keys, tiebreak) sends each key range to one task
     and each task sorts its rows. The hash tiebreak lets a very large
     (category, store) group span several tasks instead of one. Ranges are
-    sized from ``expected_rows`` when the caller knows it.
+    sized from ``expected_rows`` when the caller knows it; otherwise the
+    session's shuffle partitions are used and adaptive execution merges
+    ranges that turn out small.
     """
-    keys = ([partition_by] if partition_by else []) + list(cluster_by)
+    keys = ([partition_by] if partition_by else []) + list(cluster_by) + ["_tiebreak"]
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tiebreak")
-    parts = range_count(df.sparkSession, expected_rows)
-    return (
-        df.withColumn("_tiebreak", tiebreak)
-        .repartitionByRange(parts, *keys, "_tiebreak")
-        .sortWithinPartitions(*keys, "_tiebreak")
-        .drop("_tiebreak")
-    )
+    tagged = df.withColumn("_tiebreak", tiebreak)
+    if expected_rows is None:
+        ranged = tagged.repartitionByRange(*keys)
+    else:
+        ranged = tagged.repartitionByRange(range_count(expected_rows), *keys)
+    return ranged.sortWithinPartitions(*keys).drop("_tiebreak")
 
 
 def write_path(df: DataFrame, path: str, mode: str = "append", partition_by: str | None = PARTITION_COLUMN,
