@@ -18,9 +18,14 @@ P50, P95 = 0.5, 0.95
 QUANTILE_ACCURACY = 10000
 
 
-def distinct_batches(batch_log: DataFrame) -> DataFrame:
-    """One row per logged batch: rows that share a log_id are copies."""
-    return batch_log.dropDuplicates(["log_id"])
+def distinct_batches(batch_log: DataFrame, condition: Column | None = None) -> DataFrame:
+    """One row per logged batch: rows that share a log_id are copies.
+
+    Because copies are identical, ``condition`` is applied before the
+    deduplication, so it reaches the scan and fewer rows are shuffled.
+    """
+    rows = batch_log if condition is None else batch_log.where(condition)
+    return rows.dropDuplicates(["log_id"])
 
 
 def run_summary_from_log(runs: DataFrame, batch_log: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ def error_kind(error: Column) -> Column:
 
 
 def failed_batch_report(batch_log: DataFrame) -> DataFrame:
-    failed = distinct_batches(batch_log).where(F.col("status") != "ok")
+    failed = distinct_batches(batch_log, F.col("status") != "ok")
     return failed.groupBy("status", error_kind(F.col("error")).alias("error_kind")).agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.count_distinct("run_id").alias("n_runs"),
@@ -84,7 +89,7 @@ def unfinished_runs(runs: DataFrame, batch_log: DataFrame) -> DataFrame:
 
 
 def daily_load_volume(batch_log: DataFrame) -> DataFrame:
-    ok = distinct_batches(batch_log).where(F.col("status") == "ok")
+    ok = distinct_batches(batch_log, F.col("status") == "ok")
     return ok.groupBy(utc_date(F.col("started_at")).alias("load_date")).agg(
         F.count_distinct("run_id").alias("n_runs"),
         F.count(F.lit(1)).alias("n_batches"),
@@ -96,8 +101,8 @@ def daily_load_volume(batch_log: DataFrame) -> DataFrame:
 def batch_latency_quantiles(runs: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Median and 95th percentile batch duration per target table, from a
     mergeable quantile sketch (relative rank error 1/10000)."""
-    timed = distinct_batches(batch_log).where(
-        F.col("finished_at").isNotNull() & (F.col("finished_at") >= F.col("started_at"))
+    timed = distinct_batches(
+        batch_log, F.col("finished_at").isNotNull() & (F.col("finished_at") >= F.col("started_at"))
     ).select("run_id", seconds_between(F.col("started_at"), F.col("finished_at")).alias("duration"))
     with_table = timed.join(runs.select("run_id", "target_table"), "run_id")
     q = F.percentile_approx("duration", [P50, P95], QUANTILE_ACCURACY)
