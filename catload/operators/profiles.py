@@ -28,6 +28,8 @@ def _keys_with_kinds(objects: DataFrame, source: Column) -> DataFrame:
 
 
 def infer_union_schema(parsed: DataFrame) -> DataFrame:
+    """Per top-level key: records holding it, JSON nulls, and its kinds (a set
+    of at most six values, so collecting it per key is bounded)."""
     keyed = _keys_with_kinds(object_records(parsed).select("raw"), F.col("raw"))
     return keyed.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_records"),
