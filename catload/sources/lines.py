@@ -17,7 +17,8 @@ from catload.schema import LINES_SCHEMA
 from catload.sources.tables import read_table
 
 ROWS_PER_RANGE = 1_000_000
-# Largest split table that is broadcast; above it the offsets are joined by key.
+# Largest split or range table that is broadcast; above it offsets are joined
+# by key.
 MAX_BROADCAST_SPLITS = 500_000
 
 
@@ -104,8 +105,9 @@ def with_seq(df: DataFrame, order_col: str = "line_id", seq_col: str = "seq",
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    small = F.broadcast(offsets) if ranges <= MAX_BROADCAST_SPLITS else offsets
     return (
-        numbered.join(F.broadcast(offsets), "_part")
+        numbered.join(small, "_part")
         .withColumn(seq_col, (F.col("_off") + F.col("_pos") - F.col("_first_pos")).cast("bigint"))
         .drop("_part", "_pos", "_first_pos", "_off")
     )
