@@ -238,3 +238,30 @@ SELECT run_id,
                 AND list_bool_and(list_transform(string_split(target_table, '.'), lambda p: length(p) > 0)), false) AS name_ok
 FROM ingest_runs
 """
+
+VALIDATE_TABLE_SPECS_SQL = """
+WITH s AS (
+  SELECT spec_id, table_name, partition_by, cluster_by, columns,
+         list_transform(columns, lambda c: c.name) AS names,
+         list_transform(columns, lambda c: lower(c.name)) AS lower_names,
+         list_filter(list_transform(columns, lambda c: c.data_type),
+                     lambda t: t IS NULL OR t NOT IN ('STRING', 'FLOAT64', 'INT64', 'ARRAY<STRING>', 'TIMESTAMP', 'DATE'))
+           AS unknown
+  FROM table_specs),
+c AS (
+  SELECT *,
+         list_sort(list_distinct(list_filter(lower_names, lambda x: len(list_filter(lower_names, lambda y: y = x)) > 1)))
+           AS duplicate_columns,
+         COALESCE(partition_by IS NOT NULL AND list_contains(names, partition_by), false) AS partition_ok
+  FROM s)
+SELECT spec_id,
+       CAST(len(columns) AS INTEGER) AS n_columns,
+       duplicate_columns,
+       list_sort(list_distinct(unknown)) AS unknown_types,
+       partition_ok,
+       COALESCE(len(string_split(table_name, '.')) = 3
+                AND len(list_filter(string_split(table_name, '.'), lambda p: length(p) = 0)) = 0
+                AND len(duplicate_columns) = 0 AND len(unknown) = 0 AND partition_ok
+                AND len(list_filter(cluster_by, lambda k: NOT list_contains(names, k))) = 0, false) AS valid
+FROM c
+"""
