@@ -4,7 +4,7 @@ Every rule here is a built-in Spark SQL expression, so a whole record converts
 inside whole-stage code generation with no Python in the task. Two views of a
 record are combined:
 
-* a VARIANT of the whole line (``wrap_record`` / ``record_from_wrapped``),
+* a VARIANT of the whole line (``wrap_record`` / ``record_from_wrapped_sql``),
   which tells the JSON kind of each value and rejects malformed text,
   duplicate keys and bare ``NaN``;
 * the text of each value (``from_json`` with string fields), which keeps
@@ -44,7 +44,7 @@ def quoted(name: str) -> str:
 
 
 def wrap_record(raw: Column) -> Column:
-    """VARIANT of the array ``[raw, marker]``; see ``record_from_wrapped``.
+    """VARIANT of the array ``[raw, marker]``; see ``record_from_wrapped_sql``.
 
     ``try_parse_json`` stops after the first value, so the line is wrapped in
     an array with a trailing marker; trailing text then fails the parse or
@@ -63,17 +63,6 @@ def record_from_wrapped_sql(wrapped: str) -> str:
     )
 
 
-def record_from_wrapped(wrapped: Column) -> Column:
-    return F.when(
-        F.coalesce(
-            (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-            & F.variant_get(wrapped, "$[2]", "variant").isNull(),
-            F.lit(False),
-        ),
-        F.variant_get(wrapped, "$[0]", "variant"),
-    )
-
-
 def first_char(raw: Column) -> Column:
     """First non-blank character of a line."""
     return F.regexp_extract(raw, f"^{_JSON_BLANK}*(.)", 1)
@@ -106,18 +95,9 @@ def key_schema_sql(doc: str, key: str) -> str:
     return f"schema_of_variant(variant_get({doc}, {sql_string(path)}, 'variant'))"
 
 
-def variant_kind(value: Column) -> Column:
-    """JSON kind of a VARIANT value; NULL when the value is absent."""
-    s = F.schema_of_variant(value)
-    return (
-        F.when(s.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+def variant_kind_sql(value: str) -> str:
+    """JSON kind of a VARIANT column; NULL when the value is absent."""
+    return kind_from_schema_sql(f"schema_of_variant({value})")
 
 
 def _empty_container_sql(kind: str, text: str) -> str:

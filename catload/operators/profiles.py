@@ -24,7 +24,7 @@ def _keys_with_kinds(objects: DataFrame, source: Column) -> DataFrame:
     """One row per top-level key of a JSON object text: key and its kind."""
     return objects.select(
         "*", F.explode(F.from_json(source, "map<string,variant>")).alias("key", "_value")
-    ).withColumn("key_kind", jf.variant_kind(F.col("_value"))).drop("_value")
+    ).withColumn("key_kind", F.expr(jf.variant_kind_sql("_value"))).drop("_value")
 
 
 def infer_union_schema(parsed: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def details_key_profile(parsed: DataFrame) -> DataFrame:
         object_records(parsed)
         .where(kind.isin("object", "string"))
         .select(text.alias("details_text"))
-        .withColumn("_doc", jf.record_from_wrapped(jf.wrap_record(F.col("details_text"))))
+        .withColumn("_wrapped", jf.wrap_record(F.col("details_text")))
+        .withColumn("_doc", F.expr(jf.record_from_wrapped_sql("_wrapped")))
         .where(F.col("_doc").isNotNull() & (jf.first_char(F.col("details_text")) == "{"))
     )
     keyed = _keys_with_kinds(candidates.select("details_text"), F.col("details_text"))

@@ -160,7 +160,7 @@ def nested_to_json(parsed: DataFrame) -> DataFrame:
         "seq", "raw", F.explode(F.from_json(F.col("raw"), "map<string,variant>")).alias("field", "value")
     )
     nested = keyed.where(
-        jf.variant_kind(F.col("value")).isin("object", "array") & ~F.col("field").isin(*LIST_FIELDS)
+        F.expr(jf.variant_kind_sql("value")).isin("object", "array") & ~F.col("field").isin(*LIST_FIELDS)
     )
     text = F.from_json(F.col("raw"), "map<string,string>")[F.col("field")]
     return nested.select(
