@@ -8,6 +8,7 @@ belongs to the external connector's options (``export``).
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +152,7 @@ def insert(df: DataFrame, table: str, mode: str = "append", cluster_by=CLUSTER_C
 
 def insert_by_name(df: DataFrame, table: str) -> None:
     """INSERT INTO ... BY NAME: omitted columns take their defaults."""
-    view = f"_catload_insert_{abs(hash(table))}"
+    view = f"_catload_insert_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     try:
         cols = ", ".join(_quote(c) for c in df.columns)
