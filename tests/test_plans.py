@@ -34,3 +34,10 @@ def test_running_totals_window_is_on_block_table_only(spark, tables):
     plan = _plan(batches.running_totals(spark, tables["sf0.01"], batch_size=10))
     assert plan.count("SinglePartition") <= 1
     assert "hashpartitioning(_blk" in plan
+
+
+def test_clustered_write_is_one_range_shuffle_and_a_sort(spark, tables):
+    valid = C.valid(spark, tables["sf0.01"]).select(*TARGET_COLUMNS)
+    plan = _plan(sinks.clustered(valid, expected_rows=5_000_000))
+    assert plan.count("rangepartitioning(") == 1
+    assert "Sort [ingestion_date" in plan
