@@ -1,10 +1,13 @@
-"""Connected bundles of products linked by bought-together lists.
+"""Connected components of a graph given as an edge table.
 
-Components are found by min-label propagation with pointer jumping, all as
-DataFrame joins and grouped minima: every node starts with its own id as
-label, each round takes the least label among itself and its neighbours and
-then jumps to its label's label. Rounds repeat until no label changes; the
-label frame is checkpointed each round so lineage stays one round deep.
+``components`` alternates two steps on the edges until they stop changing.
+The large step links every greater neighbour of a node to the least node
+around it; the small step links a node and its lesser neighbours to the least
+of them. Both keep components intact, and what remains is one star per
+component with its least node in the middle. Path lengths shrink
+geometrically, so the number of rounds follows the logarithm of the longest
+chain. Each round is grouped minima and joins; a node with very many links is
+combined inside each task before its minimum is shuffled.
 """
 
 from __future__ import annotations
@@ -12,16 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 10_000
+from catload.session import stored
 
 
 def product_links(valid: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) between a product and each product in its
+    """Edges (src, dst) between a product and each product in its
     bought-together list; NULL ends are dropped."""
-    pairs = valid.where(F.col("parent_asin").isNotNull()).select(
-        F.col("parent_asin").alias("src"), F.explode("bought_together").alias("dst")
-    ).where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return valid.select(F.col("parent_asin").alias("src"), F.explode("bought_together").alias("dst")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
+    )
 
 
 def graph_nodes(valid: DataFrame) -> DataFrame:
@@ -30,32 +32,41 @@ def graph_nodes(valid: DataFrame) -> DataFrame:
     return asins.unionByName(refs).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint=None) -> DataFrame:
-    """node_id and component_id, the smallest node id (binary string order)
-    in its component. ``checkpoint`` cuts lineage between rounds (defaults to
-    ``DataFrame.checkpoint``)."""
-    cut = checkpoint or (lambda df: df.checkpoint(eager=True))
-    edges = cut(edges)
-    labels = cut(nodes.select("node_id", F.col("node_id").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        from_neighbours = (
-            edges.join(labels.withColumnRenamed("node_id", "src"), "src")
-            .groupBy(F.col("dst").alias("node_id"))
-            .agg(F.min("label").alias("_nb"))
-        )
-        stepped = labels.join(from_neighbours, "node_id", "left").select(
-            "node_id",
-            F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label"))).alias("label"),
-            F.col("label").alias("_old"),
-        )
-        parent = stepped.select(F.col("node_id").alias("label"), F.col("label").alias("_grand"))
-        new_label = F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label")))
-        jumped = cut(
-            stepped.join(parent, "label", "left").select(
-                "node_id", new_label.alias("label"), (new_label != F.col("_old")).alias("_changed")
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Edges are (hi, lo) with hi > lo; so is the result."""
+    both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
+    )
+    least = both.groupBy("node").agg(F.min("other").alias("_m")).select("node", F.least("node", "_m").alias("least"))
+    return both.where("other > node").join(least, "node").select(F.col("other").alias("hi"), F.col("least").alias("lo"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
+    lesser = edges.join(least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return lesser.unionByName(least.withColumnRenamed("least", "lo"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """node_id and component_id, the least node of its component, for every
+    node that ``links`` (src, dst; any direction, repeats allowed) connects to
+    another. Nodes without links are left out."""
+    edges = links.where("src <> dst").select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+    edges = stored(edges.distinct(), "edges")
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("hi").alias("node_id"), F.col("lo").alias("component_id")).unionByName(
+                edges.select(F.col("lo").alias("node_id"), F.col("lo").alias("component_id")).distinct()
             )
-        )
-        labels = jumped.drop("_changed")
-        if jumped.where(F.col("_changed")).limit(1).count() == 0:
-            return labels.select("node_id", F.col("label").alias("component_id"))
-    raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
+        before = state
+        edges = stored(_small_star(_large_star(edges).distinct()).distinct(), "edges")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """node_id and component_id for all ``nodes``; a node without links is its
+    own component. Strings compare in binary order."""
+    return nodes.select("node_id").join(components(edges), "node_id", "left").select(
+        "node_id", F.coalesce("component_id", "node_id").alias("component_id")
+    )
