@@ -119,13 +119,12 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
         ).first()
         return np.array([x or 0.0 for x in sums]) - goal
 
-    gap = surplus(steps)
-    for _ in range(MAX_STEPS):
-        if np.abs(gap).max() <= TOLERANCE * max(goal.sum(), 1.0) or length < 1e-3:
-            break
+    gap, moved = surplus(steps), True
+    while moved and length > 0.1 and len(steps) < MAX_STEPS and np.abs(gap).max() > TOLERANCE * max(goal.sum(), 1.0):
         tried = [*steps, length * (inverse @ gap)]
         after = surplus(tried)
-        if np.linalg.norm(after) < np.linalg.norm(gap) * (1 - 1e-6):
+        if np.linalg.norm(after) < np.linalg.norm(gap):
+            moved = np.linalg.norm(after) < 0.99 * np.linalg.norm(gap)
             steps, gap = tried, after
         else:
             length /= 2
