@@ -17,6 +17,7 @@ domains.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 from operator import add
@@ -28,9 +29,13 @@ from pyspark.sql import functions as F
 from catload.session import stored
 from catload.sources.tables import read_table
 
-#: Labelled documents that the classifier learns from, those with the least hash of their text first.
+#: Labelled documents that the classifier learns from, those with the least hash of doc_id first.
 MAX_LABELLED = 20_000
 MODEL_WORDS = 2_000
+#: What lies between the words that tell languages apart: anything but letters,
+#: and words of over six characters, which are rarely common ones.
+BETWEEN = r"(?:[\x00-@\[-`{-\x7F]+|^)(?:[^\x00-@\[-`{-\x7F]{7,}(?:[\x00-@\[-`{-\x7F]+|$))*"
+WHITE_SPACE = r"[\x09-\x0D\x20]+"
 #: Words' worth of evidence that a text's average word counts for, so that posteriors stay soft.
 EVIDENCE_WORDS = 20
 #: Added to every share, so that a word or domain never met is unlikely, not impossible.
@@ -43,54 +48,48 @@ LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.17, "de": 0.17, "es": 0.11}
 
 
 def _words(text: str) -> Column:
-    """Runs of letters in lower case. One or two elements may be ''."""
-    return F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+")
+    """The short words of a whole text in lower case, and ''."""
+    return F.array_append(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN), F.lit(""))
 
 
-def word_model(labelled: DataFrame, domains: list[str]) -> DataFrame:
+def word_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
     """From ``labelled`` (text, domain) the commonest words, each with its
-    log-probability in every domain (l0, l1, ...). The word '' stands for the
-    domains' log-shares of the labelled documents. Other domains are ignored."""
-    sample = (
-        labelled.where(F.col("domain").isin(domains)).select("domain", "text")
-        .orderBy(F.xxhash64("text"), "domain").limit(MAX_LABELLED)
+    log-probability in every domain (l0, l1, ...), and the domains' log-shares
+    of the documents. Rows of other domains are ignored. The word '' says nothing."""
+    of = range(len(domains))
+    labelled = labelled.where(F.col("domain").isin(domains))
+    shares = labelled.groupBy("domain").count().collect()
+    n_docs = {r["domain"]: r["count"] / sum(x["count"] for x in shares) for r in shares}
+    counts = stored(
+        labelled.select("domain", F.explode(_words("text")).alias("word")).where("word <> ''")
+        .groupBy("word").agg(*[F.count(F.when(F.col("domain") == domains[i], 1)).alias(f"c{i}") for i in of])
+        .orderBy(F.desc(sum((F.col(f"c{i}") for i in of), F.lit(0))), "word").limit(MODEL_WORDS),
+        "word-counts",
     )
-    count = lambda i: F.count(F.when(F.col("domain") == domains[i], 1))
-    counts = (
-        sample.select("domain", F.explode(_words("text")).alias("word")).where("word <> ''")
-        .groupBy("word").agg(*[count(i).alias(f"c{i}") for i in range(len(domains))], F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(MODEL_WORDS)
-    )
-    counts = stored(counts.drop("n").unionByName(sample.agg(F.lit("").alias("word"), *[count(i).alias(f"c{i}") for i in range(len(domains))])), "word-counts")
-    total = lambda i, kind: F.sum(F.when(kind, F.col(f"c{i}")))
-    is_word = F.col("word") != ""
-    sums = counts.agg(*[total(i, is_word) for i in range(len(domains))], sum((total(i, ~is_word) for i in range(len(domains))), F.lit(0))).first()
-    share = lambda i: F.col(f"c{i}") / F.when(is_word, F.lit(sums[i] or 1)).otherwise(F.lit(sums[-1] or 1))
-    log = lambda i: F.log(share(i) + UNSEEN)
-    return counts.select("word", *[log(i).alias(f"l{i}") for i in range(len(domains))])
-
-
-def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int) -> DataFrame:
-    """doc_id, n_tokens (words) and posteriors (one per domain, adding up to 1)
-    for every row of ``docs`` (doc_id, text). Texts without a known word get
-    the domains' shares. Every text is read whole."""
-    logs = [f"l{i}" for i in range(n_domains)]
-    words = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", _words("text").alias("w")).select(
-        "row_id", "doc_id", F.size(F.array_remove("w", "")).cast("long").alias("n_tokens"), F.explode(F.array_append(F.array_remove("w", ""), F.lit(""))).alias("word")
-    )
-    known = F.col("word") != ""
+    sums = counts.agg(*[F.sum(f"c{i}") for i in of]).first()
+    model = counts.select("word", F.lit(1).alias("known"), *[F.log(F.col(f"c{i}") / F.lit(sums[i] or 1) + UNSEEN).alias(f"l{i}") for i in of])
+    nothing = counts.sparkSession.range(1).select(F.lit("").alias("word"), F.lit(0).alias("known"), *[F.lit(0.0).alias(f"l{i}") for i in of])
+    return model.unionByName(nothing), [math.log(n_docs.get(d, 0.0) + UNSEEN) for d in domains]
+
+
+def domain_posteriors(docs: DataFrame, model: DataFrame, log_shares: list[float]) -> DataFrame:
+    """doc_id, n_tokens (words between white space) and posteriors (one per
+    domain, adding up to 1) for every row of ``docs`` (doc_id, text). Texts
+    without a known word get the domains' shares."""
+    of = range(len(log_shares))
+    n_tokens = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), "")).cast("long")
+    # Counted before the words are spread over rows, or it would be counted for each of them.
+    counted = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text", n_tokens.alias("n_tokens"))
+    words = counted.select("row_id", "doc_id", "n_tokens", F.explode(_words("text")).alias("word"))
     # The model holds at most MODEL_WORDS + 1 rows.
-    sums = words.join(F.broadcast(model), "word").groupBy("row_id", "doc_id", "n_tokens").agg(
-        F.count(F.when(known, 1)).alias("n_known"),
-        *[F.sum(F.when(known, F.col(x))).alias(f"s{i}") for i, x in enumerate(logs)],
-        *[F.sum(F.when(~known, F.col(x))).alias(f"p{i}") for i, x in enumerate(logs)],
+    sums = words.join(F.broadcast(model), "word").groupBy("row_id").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"), *[F.sum(f"l{i}").alias(f"s{i}") for i in of]
     )
     evidence = F.least(F.lit(1.0), F.lit(EVIDENCE_WORDS) / F.greatest(F.col("n_known"), F.lit(1)))
-    scores = sums.select("doc_id", "n_tokens", *[(F.col(f"p{i}") + evidence * F.coalesce(f"s{i}", F.lit(0.0))).alias(f"z{i}") for i in range(n_domains)])
-    top = F.greatest(*[f"z{i}" for i in range(n_domains)], F.lit(float("-inf")))
-    powers = F.array(*[F.exp(F.col(f"z{i}") - top) for i in range(n_domains)])
+    scores = sums.select("doc_id", "n_tokens", F.array(*[log_shares[i] + evidence * F.col(f"s{i}") for i in of]).alias("z"))
+    powers = scores.select("doc_id", "n_tokens", F.transform("z", lambda x: F.exp(x - F.array_max("z"))).alias("e"))
     total = F.aggregate("e", F.lit(0.0), lambda a, x: a + x)
-    return scores.select("doc_id", "n_tokens", powers.alias("e")).select("doc_id", "n_tokens", F.transform("e", lambda x: x / total).alias("posteriors"))
+    return powers.select("doc_id", "n_tokens", F.transform("e", lambda x: x / total).alias("posteriors"))
 
 
 def _rate(steps: list[np.ndarray]) -> Column:
@@ -141,7 +140,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, flo
     rounded up or down by a hash of doc_id, so that it is right on average.
     Empty texts have no tokens and get the rate of an average document."""
     domains = sorted(weights)
-    members = stored(domain_posteriors(docs, word_model(labelled, domains), len(domains)), "domain-posteriors")
+    members = stored(domain_posteriors(docs, *word_model(labelled, domains)), "domain-posteriors")
     n_tokens = members.agg(F.sum("n_tokens")).first()[0] or 0
     scale = n_tokens / sum(weights.values())
     rated = members.withColumn("rate", fit_rates(members, [weights[d] * scale for d in domains]))
@@ -161,8 +160,9 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """text and domain (the language) of the documents that have a label."""
-    return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    """text and domain (the language) of documents that have a label, MAX_LABELLED at most."""
+    known = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    return docs.join(F.broadcast(known), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def take_mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
