@@ -152,8 +152,10 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int = MAX_DIST
     if not 0 <= max_distance <= 4:
         raise ValueError("the Golay keys find fingerprints that differ in at most 4 bits")
     group = Window.partitionBy("key")
+    # Each fingerprint grows into about 95 keys, so they are spread over all tasks first.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = stored(
-        fingerprints.select("fp").distinct().mapInArrow(_key_rows, "key long, fp long")
+        fingerprints.select("fp").distinct().repartition(n_tasks).mapInArrow(_key_rows, "key long, fp long")
         .withColumn("least", F.min("fp").over(group.orderBy("fp")))
         .withColumn("below", F.lag("fp").over(group.orderBy("fp")))
         .withColumn("above", F.lead("fp").over(group.orderBy("fp")))
