@@ -31,7 +31,14 @@ _JSON_BLANK = "[ \\t\\r\\n]"
 DECIMAL_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
 # An optional sign and digits only, blanks around.
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
-_PLAIN_INTEGER = r"^-?\d+$"
+_PLAIN_NUMBER = r"^(-?\d+)(\.\d+)?$"
+
+# Put before a number inside quotes, so that the text parse keeps it as written.
+NUMBER_MARK = "#number-as-written#"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER_TOKEN = rf"\G((?:[^\"0-9-]++|{_STRING})*+)(-?[0-9][0-9.eE+-]*+)"
+_MARKED_TOKEN = f'$1"{NUMBER_MARK}$2"'
+_MARKED_NUMBER = f'"?{NUMBER_MARK}([0-9.eE+-]+)"?'
 
 
 def sql_string(text: str) -> str:
@@ -63,6 +70,22 @@ def record_from_wrapped_sql(wrapped: str) -> str:
     )
 
 
+def mark_numbers(raw: Column) -> Column:
+    """The line with every number outside strings turned into a marked string.
+
+    ``from_json`` prints numbers anew when it reads them as text (``29.90``
+    becomes ``29.9``); strings it keeps. A line that holds the mark itself is
+    left as it is, so that real text is never taken for a number."""
+    marked = F.regexp_replace(raw, _NUMBER_TOKEN, _MARKED_TOKEN)
+    return F.when(F.contains(raw, F.lit(NUMBER_MARK)), raw).otherwise(marked)
+
+
+def unmark_numbers(text: Column, raw: Column) -> Column:
+    """A value read from a marked line, its numbers as written in ``raw``."""
+    marked = F.contains(text, F.lit(NUMBER_MARK)) & ~F.contains(raw, F.lit(NUMBER_MARK))
+    return F.when(marked, F.regexp_replace(text, _MARKED_NUMBER, "$1")).otherwise(text)
+
+
 def first_char(raw: Column) -> Column:
     """First non-blank character of a line."""
     return F.regexp_extract(raw, f"^{_JSON_BLANK}*(.)", 1)
@@ -106,7 +129,10 @@ def _empty_container_sql(kind: str, text: str) -> str:
 
 def as_string_list_sql(kind: str, text: str) -> str:
     """A JSON array as a list of element texts; anything else as []."""
-    return f"CASE WHEN {kind} = 'array' THEN from_json({text}, 'array<string>') ELSE CAST(array() AS ARRAY<STRING>) END"
+    marked = f"regexp_replace({text}, {sql_string(_NUMBER_TOKEN)}, {sql_string(_MARKED_TOKEN)})"
+    element = f"CASE WHEN contains({text}, '{NUMBER_MARK}') THEN x ELSE regexp_replace(x, {sql_string(_MARKED_NUMBER)}, '$1') END"
+    source = f"CASE WHEN contains({text}, '{NUMBER_MARK}') THEN {text} ELSE {marked} END"
+    return f"CASE WHEN {kind} = 'array' THEN transform(from_json({source}, 'array<string>'), x -> {element}) ELSE CAST(array() AS ARRAY<STRING>) END"
 
 
 def as_text_sql(kind: str, text: str) -> str:
@@ -139,9 +165,10 @@ def as_double_sql(kind: str, text: str) -> tuple[str, str]:
 def as_bigint_sql(kind: str, text: str) -> tuple[str, str]:
     """(value, ok) for a 64-bit integer field; numbers truncate toward zero."""
     pattern = sql_string(INTEGER_TEXT)
+    plain = sql_string(_PLAIN_NUMBER)
     number = (
-        f"CASE WHEN {text} RLIKE {sql_string(_PLAIN_INTEGER)} THEN try_cast({text} AS BIGINT)"
-        f" ELSE try_cast(try_cast({text} AS DECIMAL(38,9)) AS BIGINT) END"
+        f"CASE WHEN {text} RLIKE {plain} THEN try_cast(regexp_extract({text}, {plain}, 1) AS BIGINT)"
+        f" WHEN abs(try_cast({text} AS DOUBLE)) < 9.223372036854775808e18D THEN try_cast(try_cast({text} AS DOUBLE) AS BIGINT) END"
     )
     value = (
         f"CAST(CASE WHEN {kind} = 'number' THEN {number}"
@@ -167,7 +194,5 @@ def double_from_string(text: Column) -> tuple[Column, Column]:
 def bigint_from_double(value: Column) -> tuple[Column, Column]:
     """(value, ok) for a typed double count: truncated toward zero; NaN,
     infinities and values outside 64-bit range reject."""
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(9.223372036854775807e18))
-    out = F.when(value.isNotNull() & finite, value.cast("decimal(38,9)").try_cast("bigint"))
-    ok = value.isNull() | (finite & out.isNotNull())
-    return out, F.coalesce(ok, F.lit(False))
+    out = F.when(value < F.lit(9.223372036854775808e18), value.try_cast("bigint"))
+    return out, value.isNull() | out.isNotNull()

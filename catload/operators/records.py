@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from catload.functions import json_fields as jf
 from catload.schema import DECLARED_AS_TEXT, DECLARED_KEYS, DECLARED_WITH_LISTS, LIST_FIELDS, TARGET_COLUMNS, TEXT_FIELDS
@@ -44,6 +44,13 @@ def _kind_sql(key: str, exact: bool, lists_parsed: bool) -> str:
     )
 
 
+def _as_written(key: str, kind: DataType) -> Column:
+    value, raw = F.col(f"_marked.{jf.quoted(key)}"), F.col("raw")
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: jf.unmark_numbers(x, raw)).alias(key)
+    return jf.unmark_numbers(value, raw).alias(key)
+
+
 def parse_lines(lines: DataFrame, exact_kinds: bool = False) -> DataFrame:
     """Add parse_status, doc (VARIANT), txt (declared keys as text) and kind
     (declared keys' JSON kinds). doc, txt and kind are NULL unless the line
@@ -74,10 +81,11 @@ def parse_lines(lines: DataFrame, exact_kinds: bool = False) -> DataFrame:
         .withColumn("parse_status", F.expr(jf.parse_status_sql("raw", "_doc", "_first")))
         .withColumns({
             "doc": F.expr(f"CASE WHEN {is_object} THEN _doc END"),
-            "txt": F.when(F.expr(is_object), F.from_json(F.col("raw"), text_schema)),
+            "_marked": F.when(F.expr(is_object), F.from_json(jf.mark_numbers(F.col("raw")), text_schema)),
         })
+        .withColumn("txt", F.when(F.expr(is_object), F.struct(*[_as_written(f.name, f.dataType) for f in text_schema])))
         .withColumn("kind", F.expr(f"CASE WHEN {is_object} THEN named_struct({kinds}) END"))
-        .drop("_wrapped", "_first", "_doc")
+        .drop("_wrapped", "_first", "_doc", "_marked")
     )
 
 
@@ -162,7 +170,7 @@ def nested_to_json(parsed: DataFrame) -> DataFrame:
     nested = keyed.where(
         F.expr(jf.variant_kind_sql("value")).isin("object", "array") & ~F.col("field").isin(*LIST_FIELDS)
     )
-    text = F.from_json(F.col("raw"), "map<string,string>")[F.col("field")]
+    text = jf.unmark_numbers(F.from_json(jf.mark_numbers(F.col("raw")), "map<string,string>")[F.col("field")], F.col("raw"))
     return nested.select(
         "seq", "field", F.when(text.isin("{}", "[]"), F.lit(None).cast("string")).otherwise(text).alias("json_text")
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catload import session
 from catload.operators import catalog as CAT
-from catload.schema import PRODUCTS, TARGET_COLUMNS, TableSpec
+from catload.schema import PRODUCT_SCHEMA, PRODUCTS, TARGET_COLUMNS, TableSpec
 from catload.sinks import tables as sinks
 
 
@@ -33,8 +34,14 @@ def reload_overwrite(table: str, feed_valid: DataFrame) -> None:
     sinks.insert(feed_valid.select(*TARGET_COLUMNS), table, "overwrite")
 
 
-def rerun_partition(table: str, feed_valid: DataFrame) -> None:
-    """Replace only the date partitions the feed's rows fall in."""
+def rerun_partition(table: str, feed_valid: DataFrame, day: date) -> None:
+    """Replace the partition of ``day`` with the feed's valid rows. The
+    partition is emptied first, so that a feed without valid rows leaves none."""
+    spark = feed_valid.sparkSession
+    columns = [c for c in TARGET_COLUMNS if c != "ingestion_date"]
+    empty = spark.createDataFrame([], PRODUCT_SCHEMA).select(*columns)
+    names = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ingestion_date = DATE'{day}') ({names}) SELECT * FROM {{empty}}", empty=empty)
     sinks.insert(feed_valid.select(*TARGET_COLUMNS), table, "overwrite", replace_partitions=True)
 
 

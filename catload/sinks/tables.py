@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catload.schema import CLUSTER_COLUMNS, PARTITION_COLUMN, TARGET_COLUMNS, WAREHOUSE_TYPES, TableSpec
+from catload.schema import CLUSTER_COLUMNS, PARTITION_COLUMN, PRODUCT_SCHEMA, TARGET_COLUMNS, WAREHOUSE_TYPES, TableSpec
 
 WRITE_MODES = ("append", "overwrite")
 ROWS_PER_FILE = 1_000_000
@@ -189,7 +189,7 @@ def export(df: DataFrame, fmt: str, options: dict[str, str], mode: str = "append
 
 
 def target_rows(spark: SparkSession, table_or_path: str, is_path: bool = False) -> DataFrame:
-    df = spark.read.parquet(table_or_path) if is_path else spark.table(table_or_path)
+    df = spark.read.schema(PRODUCT_SCHEMA).parquet(table_or_path) if is_path else spark.table(table_or_path)
     return df.select(*[c for c in TARGET_COLUMNS if c in df.columns])
 
 

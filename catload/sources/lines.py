@@ -8,17 +8,16 @@ one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catload.operators.prefix import BLOCK_SIZE, running_sums
 from catload.schema import LINES_SCHEMA
 from catload.sources.tables import read_table
 
-ROWS_PER_RANGE = 1_000_000
-# Largest split or range table that is broadcast; above it offsets are joined
-# by key.
+# Blocks of ids that are counted to number lines whose ids have gaps.
+MAX_BLOCKS = 1_000_000
+# Largest split table that is broadcast; above it offsets are joined by key.
 MAX_BROADCAST_SPLITS = 500_000
 
 
@@ -86,31 +85,19 @@ def with_seq(df: DataFrame, order_col: str = "line_id", seq_col: str = "seq",
 
     When the ids are dense (the usual case for source positions) the rank is
     ``id - min(id)``, a narrow projection. ``stats`` may pass the result of
-    ``id_stats`` when the caller has it. Otherwise rows are range-partitioned
-    on the id and sorted within each range; each range's count is prefix-summed
-    on a table with one row per range, which is broadcast back.
+    ``id_stats`` when the caller has it. Otherwise the ids are cut into blocks
+    of equal span, and a row's rank is the rows of all blocks before its own
+    plus those before it in the block. Neither the number of blocks nor the
+    rows of one can outgrow a task.
     """
     n, lo, hi = stats or id_stats(df, order_col)
     if n == 0:
         return df.withColumn(seq_col, F.lit(None).cast("bigint"))
     if hi - lo + 1 == n:
         return df.withColumn(seq_col, (F.col(order_col) - F.lit(lo)).cast("bigint"))
-    ranges = max(1, math.ceil(n / ROWS_PER_RANGE))
-    numbered = (
-        df.repartitionByRange(ranges, order_col)
-        .sortWithinPartitions(order_col)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    small = F.broadcast(offsets) if ranges <= MAX_BROADCAST_SPLITS else offsets
-    return (
-        numbered.join(small, "_part")
-        .withColumn(seq_col, (F.col("_off") + F.col("_pos") - F.col("_first_pos")).cast("bigint"))
-        .drop("_part", "_pos", "_first_pos", "_off")
-    )
+    span = hi - lo
+    keyed = df.withColumn("_key", F.col(order_col) - F.lit(lo))
+    return running_sums(keyed, "_key", {seq_col: F.lit(1)}, span, max(BLOCK_SIZE, span // MAX_BLOCKS), inclusive=False).drop("_key")
 
 
 def spread(df: DataFrame) -> DataFrame:

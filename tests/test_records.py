@@ -49,6 +49,11 @@ ODD_LINES = [
     '{"rating_number": 1.5, "average_rating": -2}',
     '{"price": true, "store": 30.0, "author": {"name": "Ann", "n": [1, 2.5]}}',
     '{"details": {}, "subtitle": [], "author": "{}"}',
+    '{"price": 29.90, "store": 10000000.0, "subtitle": 0.0001, "title": "29.90, -1.50 and \\"7.0\\": 8.10", "author": 1e5}',
+    '{"details": {"w": [1.50, -2.0, {"k": 10000000.0}], "t": "a: 1.50, b"}, "features": [1.50, "1.50", [2.0]]}',
+    '{"rating_number": 150.9999999999, "average_rating": 4.50}',
+    '{"rating_number": -9223372036854775808}',
+    '{"rating_number": 9223372036854775808.5}',
     '{"details": {"b": 1, "a": {"z": null, "y": [true]}}}',
     '{"details": "{\\"Brand\\": \\"X\\"}"}',
     '{"features": "not a list", "images": {"large": ["a.jpg"]}, "videos": null}',
@@ -110,6 +115,14 @@ def test_seq_for_sparse_ids(spark):
     assert got == {i: k for k, i in enumerate(sorted(ids))}
 
 
+def test_seq_over_many_blocks(spark):
+    """Gapped ids, more than one counted block, and a far outlier."""
+    ids = spark.range(2_000_000).selectExpr("id * 3 + id % 2 AS line_id").union(spark.sql("SELECT 10000000000000L AS line_id"))
+    ranked = with_seq(ids.repartition(7, "line_id"))
+    wrong = ranked.where("seq <> CASE WHEN line_id = 10000000000000L THEN 2000000 ELSE line_id DIV 3 END OR seq IS NULL")
+    assert ranked.count() == 2_000_001 and wrong.isEmpty()
+
+
 def test_field_rules_match_model(spark):
     lines = with_seq(odd_lines(spark))
     parsed = R.parse_lines(lines)
