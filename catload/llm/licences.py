@@ -5,8 +5,8 @@ between blank ones). A piece is normalised to lower-case words of letters and
 digits. Its likeness to a template is the Dice coefficient of their word
 bigrams, repeats included. Pieces and templates of very different size cannot
 be alike, so a piece only meets templates within the size bounds that the
-threshold implies, and pieces outside all bounds are left out before any bigram
-is made.
+threshold implies. Pieces outside all bounds, or with too few words that any
+template uses, are left out before any bigram is made.
 """
 
 from __future__ import annotations
@@ -45,8 +45,9 @@ def _bigrams(words: str) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(words) - 2), pair)
 
 
-def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[\x00-/:-`{-\x7F]+"), "")
+def _words(text: Column) -> Column:
+    """Words of a text in lower case."""
+    return F.array_remove(F.split(text, r"[\x00-/:-`{-\x7F]+"), "")
 
 
 def find_licences(docs: DataFrame, templates=TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
@@ -56,17 +57,22 @@ def find_licences(docs: DataFrame, templates=TEMPLATES, min_dice: float = MIN_DI
     templates of one word match nothing."""
     spark = docs.sparkSession
     known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
-    known = known.select("template", "licence", _words("text").alias("w")).where("size(w) > 1")
-    known = known.select("template", "licence", (F.size("w") - 1).alias("n_template"), _bigrams("w").alias("b"))
+    known = known.select("template", "licence", _words(F.lower("text")).alias("w")).where("size(w) > 1")
+    known = known.select("template", "licence", "w", (F.size("w") - 1).alias("n_template"), _bigrams("w").alias("b"))
     ratio = min_dice / (2 - min_dice)
     within = lambda size, n: size.between(n * ratio, n / ratio)
     sizes = [r[0] for r in known.select("n_template").distinct().collect()]
+    vocabulary = [r[0] for r in known.select(F.explode("w")).distinct().collect()]
     known = known.select("template", "licence", "n_template", F.explode("b").alias("known")).groupBy("template", "licence", "n_template", "known").agg(F.count("*").alias("n_known"))
 
-    pieces = docs.where("text IS NOT NULL").select("doc_id", F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[ \t]*\n"))).alias("pieces"))
-    pieces = pieces.select("doc_id", F.posexplode("pieces").alias("piece", "text")).select("doc_id", "piece", _words("text").alias("w"))
+    text = F.lower("text")
+    pieces = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t]*\n")))
+    # Words are split inside the generator: outside, every size test below would split them again.
+    pieces = docs.where("text IS NOT NULL").select("doc_id", F.posexplode(F.transform(pieces, _words)).alias("piece", "w"))
     pieces = pieces.select("doc_id", "piece", "w", (F.size("w") - 1).alias("n_piece"))
     pieces = pieces.where(reduce(or_, [within(F.col("n_piece"), n) for n in sizes], F.lit(False)))
+    # An alike piece shares at least this part of its bigrams, and so has as many words that templates use.
+    pieces = pieces.where(F.size(F.filter("w", lambda x: x.isin(vocabulary))) >= F.col("n_piece") * ratio)
     pairs = pieces.select("doc_id", "piece", "n_piece", _bigrams("w").alias("b")).select("doc_id", "piece", "n_piece", F.explode("b").alias("bigram"))
     # The templates are a short fixed list.
     shared = pairs.join(F.broadcast(known), (F.col("bigram") == F.col("known")) & within(F.col("n_piece"), F.col("n_template")))
