@@ -32,9 +32,10 @@ from catload.sources.tables import read_table
 #: Labelled documents that the classifier learns from, those with the least hash of doc_id first.
 MAX_LABELLED = 20_000
 MODEL_WORDS = 2_000
-#: What lies between the words that tell languages apart: anything but letters,
-#: and words of over six characters, which are rarely common ones.
-BETWEEN = r"(?:[\x00-@\[-`{-\x7F]+|^)(?:[^\x00-@\[-`{-\x7F]{7,}(?:[\x00-@\[-`{-\x7F]+|$))*"
+#: What lies between words: ASCII characters that are no letters.
+BETWEEN = r"[\x00-@\[-`{-\x7F]+"
+#: Longer words are rarely common ones, which tell languages apart.
+MAX_LETTERS = 6
 WHITE_SPACE = r"[\x09-\x0D\x20]+"
 #: Words' worth of evidence that a text's average word counts for, so that posteriors stay soft.
 EVIDENCE_WORDS = 20
@@ -48,7 +49,7 @@ LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.17, "de": 0.17, "es": 0.11}
 
 
 def _words(text: str) -> Column:
-    """The short words of a whole text in lower case, and ''."""
+    """The words of a whole text in lower case, and ''."""
     return F.array_append(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN), F.lit(""))
 
 
@@ -61,7 +62,7 @@ def word_model(labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list
     shares = labelled.groupBy("domain").count().collect()
     n_docs = {r["domain"]: r["count"] / sum(x["count"] for x in shares) for r in shares}
     counts = stored(
-        labelled.select("domain", F.explode(_words("text")).alias("word")).where("word <> ''")
+        labelled.select("domain", F.explode(_words("text")).alias("word")).where(F.length("word").between(1, MAX_LETTERS))
         .groupBy("word").agg(*[F.count(F.when(F.col("domain") == domains[i], 1)).alias(f"c{i}") for i in of])
         .orderBy(F.desc(sum((F.col(f"c{i}") for i in of), F.lit(0))), "word").limit(MODEL_WORDS),
         "word-counts",

@@ -53,3 +53,11 @@ def test_odd_rows(spark):
     # No rate can bring tokens into a domain without documents.
     assert all(r["rate"] >= 0 for r in M.mixing_rates(docs, labelled, {"a": 1, "none": 1}).collect())
     assert M.mixing_rates(docs.limit(0), labelled.limit(0), {"a": 1, "b": 1}).count() == 0
+
+
+def test_very_long_run_of_long_words(spark):
+    docs = spark.createDataFrame([(1, "unmistakable " * 100_000, "a"), (2, "red green blue", "a"), (3, "one two three", "b")], "doc_id long, text string, domain string")
+    model = M.word_model(docs, ["a", "b"])
+    got = {r["doc_id"]: r for r in M.domain_posteriors(docs, *model).collect()}
+    assert got[1]["n_tokens"] == 100_000 and got[1]["posteriors"][0] == pytest.approx(2 / 3, abs=1e-3)
+    assert got[2]["posteriors"][0] > 0.9 and got[3]["posteriors"][1] > 0.9
