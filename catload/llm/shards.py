@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catload.session import stored
+from catload.session import run_dir, stored
 from catload.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
 ROUND_BITS = 8
 HASH_BITS = 64
+#: Shards whose directory may be sent to every task; beyond it rows are joined to it by a shuffle.
+MAX_SENT_SHARDS = 1_000_000
 
 
 def _prefix(bits: Column, shift: int) -> Column:
@@ -62,13 +64,32 @@ def shard_documents(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> None:
-    """Write the rows of ``docs`` under ``folder``, one sub-folder for each shard."""
-    shards = shard_documents(docs, max_bytes).select("doc_id", "shard").distinct()
-    name = F.concat(F.lit("b"), "shard")
-    joined = docs.join(shards.select(F.col("doc_id").alias("_id"), name.alias("shard_bits")), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    joined.repartition("shard_bits").write.partitionBy("shard_bits").parquet(folder)
+    """Write the rows of ``docs`` under ``folder``: a sub-folder with one file
+    for each shard, in which documents lie in the order of their hashes."""
+    shards = stored(shard_documents(docs, max_bytes).select(F.concat(F.lit("b"), "shard").alias("shard_bits")).distinct(), "shard-directory")
+    n_shards, least = shards.agg(F.count("*"), F.min(F.length("shard_bits"))).first()
+    # Hashes are even, so few shards share the bits that the shallowest one has.
+    shards = shards.withColumn("_start", F.substring("shard_bits", 1, least or 1))
+    if n_shards <= MAX_SENT_SHARDS:
+        shards = F.broadcast(shards)
+    bits = F.concat(F.lit("b"), F.lpad(F.bin(F.xxhash64("doc_id")), HASH_BITS, "0"))
+    rows = docs.withColumn("_bits", bits)
+    rows = rows.join(shards, (F.substring("_bits", 1, least or 1) == F.col("_start")) & F.col("_bits").startswith(F.col("shard_bits")))
+    rows = rows.repartition("shard_bits").sortWithinPartitions("shard_bits", "_bits")
+    rows.select(*docs.columns, "shard_bits").write.partitionBy("shard_bits").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """What ``shard_documents`` tells of each document, measured on the files
+    that ``write_shards`` left in ``folder``."""
+    files = spark.read.schema("doc_id long, text string, shard_bits string").parquet(folder)
+    rows = files.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.expr("substring(shard_bits, 2)").alias("shard"))
+    sizes = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return rows.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes", (F.col("shard_bytes") <= max_bytes).alias("fits"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every row of ``documents``."""
-    return shard_documents(read_table(spark, tables_dir, "documents"))
+    """Write ``documents`` as shards; the shard of every row, as read back."""
+    folder = run_dir(spark, "shards")
+    write_shards(read_table(spark, tables_dir, "documents"), folder)
+    return read_shards(spark, folder)

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 from catload.llm import shards as S
+from catload.sources.tables import read_table
 
 
 def test_only_oversized_buckets_split(spark):
@@ -32,3 +33,17 @@ def test_written_shards_and_small_tables(spark, scratch_dir):
     assert back.count() == 50 and back.select("shard_bits").distinct().count() >= 5
     assert [r["shard"] for r in S.shard_documents(docs.limit(3)).collect()] == [""] * 3
     assert S.shard_documents(docs.limit(0)).count() == 0
+
+
+def test_every_document_lies_in_its_shard_file(spark, tables, scratch_dir):
+    docs = read_table(spark, tables["sf0.01"], "documents")
+    want = sorted(map(tuple, docs.selectExpr("doc_id", "coalesce(octet_length(text), 0)").collect()))
+    told = S.document_shards(spark, tables["sf0.01"])
+    assert told.inputFiles() and all("/shard_bits=b" in f for f in told.inputFiles())
+    assert sorted((r["doc_id"], r["n_bytes"]) for r in told.collect()) == want
+    S.write_shards(docs, scratch_dir, 100_000)
+    got = S.read_shards(spark, scratch_dir, 100_000)
+    files = got.inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files}) > 4
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, S.shard_documents(docs, 100_000).collect()))
+    assert spark.read.parquet(scratch_dir).select(docs.columns).exceptAll(docs).isEmpty()
