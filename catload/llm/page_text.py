@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -24,7 +25,6 @@ from catload.sources.tables import read_table
 
 #: Hosts whose winning paths may be sent to every task; beyond it they are joined by a shuffle.
 MAX_SENT_HOSTS = 100_000
-MAX_PATH = 400
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
@@ -41,19 +41,32 @@ PLAIN_TOPS = frozenset(("html", "body", "article", "main"))
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "furniture", "score")
+    __slots__ = ("tag", "parent", "path", "furniture")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str):
-        self.tag, self.parent, self.score = tag, parent, 0.0
+        self.tag, self.parent = tag, parent
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
         classes = [re.sub(r"\d+", "", c) for c in found.get("class", "").lower().split()]
         step = ".".join([tag, *sorted({c for c in classes if c})])
-        self.path = f"{parent.path}/{step}"[:MAX_PATH] if parent else step
+        # Of one length at any depth: the hash of the parent's path and the own step.
+        self.path = blake2b(f"{parent.path if parent else ''}/{step}".encode("utf-8", "replace"), digest_size=16).hexdigest()
         names = set(re.split(r"[-_\s]+", " ".join((*classes, found.get("id", "").lower(), found.get("role", "").lower()))))
         odd = tag in FURNITURE or "hidden" in found or (tag not in PLAIN_TOPS and not names & {"has", "with", "no"} and bool(names & FURNITURE_NAMES))
         self.furniture = odd or bool(parent and parent.furniture)
 
 
+def within(element: Element | None, path: str, known: dict[Element, bool]) -> bool:
+    """Whether an element is at ``path`` or inside one that is; ``known`` keeps the answers."""
+    chain = []
+    while element and element not in known:
+        chain.append(element)
+        element = element.parent
+    found = known[element] if element else False
+    for e in reversed(chain):
+        found = known[e] = found or e.path == path
+    return found
+
+
 def text_runs(html: str) -> Iterator[tuple[Element, bool, bool, str]]:
     """(element, inside a link, starts a block, text) for each run of text, in page order."""
     top = block = Element("html", None, "")
@@ -128,8 +141,9 @@ def extract(html: str | None, path: str | None = None) -> str:
                 return ""
             wanted = min(scores, key=lambda p: (-scores[p], p))
         blocks: list[str] = []
+        known: dict[Element, bool] = {}
         for block, _, new, text in text_runs(html or ""):
-            if block.furniture or not (block.path == wanted or block.path.startswith(f"{wanted}/")):
+            if block.furniture or not within(block, wanted, known):
                 continue
             if new or not blocks:
                 blocks.append("")

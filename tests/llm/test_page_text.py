@@ -21,6 +21,12 @@ def test_extraction():
     assert P.extract("<div>" * 3000 + "deep") == "deep"
 
 
+def test_long_class_lists_keep_containers_apart():
+    utilities = " ".join(f"u-{a}{b}" for a in "abcdefghijklmnop" for b in "qrstuvwxyz")
+    html = page(f"<div class='{utilities}'><div class='{utilities}'><div class='story'><p>{LONG * 4}</p></div><div class='box'><p>Teaser <a href='/x'>More</a></p></div></div></div>")
+    assert P.extract(html) == " ".join((LONG * 4).split())
+
+
 def test_host_votes_decide(spark):
     body = lambda n, side: f"<div class='text a{n}'><p>{'word ' * n}</p></div><div class='box'><p>{'other ' * side}</p></div>"
     rows = [(i, f"https://Site.org/{i}?q=1", page(body(60, 5))) for i in range(6)] + [(6, "https://site.org/6", page(body(5, 40)))]
