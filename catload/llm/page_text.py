@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from html import unescape
 
@@ -37,22 +37,34 @@ FURNITURE_NAMES = frozenset(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related reply replies share sharing sidebar signup social "
     "sponsor sponsored subscribe complementary contentinfo search".split()
 )
+#: What a wrapper of a whole page may be named for, as in "content-sidebar-wrap".
+LAYOUT_NAMES = frozenset("header masthead menu nav navbar navigation search sidebar".split())
 PLAIN_TOPS = frozenset(("html", "body", "article", "main"))
+#: Share of the page's running text that makes a form or a layout element its wrapper.
+WRAPPER_SHARE = 0.75
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "furniture")
+    __slots__ = ("tag", "parent", "path", "listed", "named", "layout", "furniture", "size")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str):
-        self.tag, self.parent = tag, parent
+        self.tag, self.parent, self.size = tag, parent, 0
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
         classes = [re.sub(r"\d+", "", c) for c in found.get("class", "").lower().split()]
         step = ".".join([tag, *sorted({c for c in classes if c})])
         # Of one length at any depth: the hash of the parent's path and the own step.
         self.path = blake2b(f"{parent.path if parent else ''}/{step}".encode("utf-8", "replace"), digest_size=16).hexdigest()
         names = set(re.split(r"[-_\s]+", " ".join((*classes, found.get("id", "").lower(), found.get("role", "").lower()))))
-        odd = tag in FURNITURE or "hidden" in found or (tag not in PLAIN_TOPS and not names & {"has", "with", "no"} and bool(names & FURNITURE_NAMES))
-        self.furniture = odd or bool(parent and parent.furniture)
+        self.listed = bool(names & FURNITURE_NAMES)
+        hits = names & FURNITURE_NAMES if tag not in PLAIN_TOPS and not names & {"has", "with", "no"} else frozenset()
+        self.named = tag in FURNITURE or "hidden" in found or bool(hits)
+        self.layout = self.named and (tag == "form" or tag not in FURNITURE) and "hidden" not in found and hits <= LAYOUT_NAMES
+        self.furniture = self.named or bool(parent and parent.furniture)
+
+
+
+#: (element, inside a link, starts a block, text)
+Run = tuple[Element, bool, bool, str]
 
 
 def within(element: Element | None, path: str, known: dict[Element, bool]) -> bool:
@@ -67,9 +79,10 @@ def within(element: Element | None, path: str, known: dict[Element, bool]) -> bo
     return found
 
 
-def text_runs(html: str) -> Iterator[tuple[Element, bool, bool, str]]:
-    """(element, inside a link, starts a block, text) for each run of text, in page order."""
+def text_runs(html: str, elements: list[Element]) -> Iterator[Run]:
+    """Each run of text, in page order. Adds the page's elements to ``elements``, parents first."""
     top = block = Element("html", None, "")
+    elements.append(top)
     links, at, new, skip_to = 0, 0, True, None
     for m in TOKEN.finditer(html):
         if skip_to and not (m[1] and m[2].lower() == skip_to):
@@ -103,16 +116,56 @@ def text_runs(html: str) -> Iterator[tuple[Element, bool, bool, str]]:
             if block.tag == "p" or (block.tag == tag and tag in ("li", "dd", "dt", "tr", "td", "th", "option")):
                 block = block.parent
             block = Element(tag, block, m[3])
+            elements.append(block)
     if at < len(html) and not skip_to:
         yield block, links > 0, new, html[at:]
 
 
-def container_scores(html: str | None) -> dict[str, float]:
+def measure(elements: list[Element], runs: list[Run], leave_out: Callable[[Element], bool]) -> None:
+    """Set each element's size: the running text in it, without links and what lies in elements to leave out."""
+    out: dict[Element, bool] = {}
+    for e in elements:
+        e.size, out[e] = 0, leave_out(e) or out.get(e.parent, False)
+    for block, link, _, text in runs:
+        if not link and not out[block]:
+            block.size += len(text.strip())
+    for e in reversed(elements):
+        if e.parent:
+            e.parent.size += e.size
+
+
+def page_runs(html: str | None) -> tuple[list[Element], list[Run]]:
+    """Elements and text runs of a page, with wrappers of its content told from
+    furniture. An element named like furniture is a wrapper if it holds the
+    main element, or an article longer than all text outside furniture, or, for
+    forms and layout names, most of the running text."""
+    elements: list[Element] = []
+    runs = list(text_runs(html or "", elements))
+    if not any(e.named for e in elements):
+        return elements, runs
+    tops = [e for e in elements if e.tag in ("main", "article") and e.furniture and not e.named and not e.listed]
+    if tops:
+        plain = sum(len(text.strip()) for block, link, _, text in runs if not link and not block.furniture)
+        measure(elements, runs, lambda e: False)
+        for e in tops:
+            if e.tag == "main" or e.size > plain:
+                while e := e.parent:
+                    e.named = False
+                break
+    measure(elements, runs, lambda e: e.named and not e.layout)
+    least = WRAPPER_SHARE * elements[0].size
+    for e in elements:
+        wrapper = e.layout and e.size > 0 and e.size >= least
+        e.furniture = (e.named and not wrapper) or bool(e.parent and e.parent.furniture)
+    return elements, runs
+
+
+def container_scores(runs: list[Run]) -> dict[str, float]:
     """Share of the page's running text by container path. A block's text
     counts for its parent, and half for the grandparent; an article or main
     element also counts all text within it."""
     scores: dict[str, float] = defaultdict(float)
-    for block, link, _, text in text_runs(html or ""):
+    for block, link, _, text in runs:
         size = 0 if link or block.furniture else len(text.strip())
         if not size:
             continue
@@ -132,17 +185,16 @@ def container_scores(html: str | None) -> dict[str, float]:
 
 def extract(html: str | None, path: str | None = None) -> str:
     """Text of all elements at ``path``, or at the page's own best path if it has none there."""
-    found: dict[str, list[str]] = {}
-    scores = None
+    _, runs = page_runs(html)
     for wanted in (path, None):
         if wanted is None:
-            scores = container_scores(html)
+            scores = container_scores(runs)
             if not scores:
                 return ""
             wanted = min(scores, key=lambda p: (-scores[p], p))
         blocks: list[str] = []
         known: dict[Element, bool] = {}
-        for block, _, new, text in text_runs(html or ""):
+        for block, _, new, text in runs:
             if block.furniture or not within(block, wanted, known):
                 continue
             if new or not blocks:
@@ -159,7 +211,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("map<string,double>")
     def scores(html: pd.Series) -> pd.Series:
-        return html.map(container_scores, na_action=None)
+        return html.map(lambda h: container_scores(page_runs(h)[1]), na_action=None)
 
     votes = pages.select("host", F.explode(scores("html")).alias("path", "score")).groupBy("host", "path").agg(F.sum("score").alias("votes"))
     return votes.groupBy("host").agg(F.max_by("path", F.struct(F.round("votes", 6), "path")).alias("path"))

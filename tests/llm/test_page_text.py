@@ -27,6 +27,17 @@ def test_long_class_lists_keep_containers_apart():
     assert P.extract(html) == " ".join((LONG * 4).split())
 
 
+def test_wrappers_of_the_page_are_not_furniture():
+    text = " ".join(LONG.split())
+    side = f"<div class='sidebar'>About us</div><div class='comments'><article class='comment-body'><p>{LONG * 3}</p></article></div>"
+    for start, end in (("<form id='aspnetForm'>", "</form>"), ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='ads-enabled'>", "</div>")):
+        assert P.extract(page(f"{start}<main><p>{LONG}</p></main>{side}{end}")) == text
+        assert P.extract(page(f"{start}<article><p>{LONG * 2}</p></article>{side}{end}")) == f"{text} {text}"
+    for start in ("<form id='aspnetForm'>", "<div class='content-sidebar-wrap'>"):
+        assert P.extract(page(f"{start}<div class='post'><p>{LONG}</p></div>{side}")) == text
+    assert P.extract(page(f"<div class='post'><p>{LONG}</p></div>{side}")) == text
+
+
 def test_host_votes_decide(spark):
     body = lambda n, side: f"<div class='text a{n}'><p>{'word ' * n}</p></div><div class='box'><p>{'other ' * side}</p></div>"
     rows = [(i, f"https://Site.org/{i}?q=1", page(body(60, 5))) for i in range(6)] + [(6, "https://site.org/6", page(body(5, 40)))]
