@@ -3,9 +3,11 @@
 Pages of one host share templates. Each page's containers are scored by the
 running text right inside them, leaving out links and page furniture such as
 menus and adverts. A container is known by its path of tags and classes,
-without digits, from the top of the page. Pages vote with their scores, the
-votes are added up per host in Spark, and every page is then extracted at its
-host's winning path. A page that lacks this path uses its own best container.
+without digits, from the top of the page. Pages vote with their scores, and the
+votes are added up per host in Spark. Where the winner holds only a part of the
+text, the container around it that holds nearly all of it takes its place. Every
+page is then extracted at its host's path, with its headline. A page that has
+little or nothing there uses its own best container.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ LAYOUT_NAMES = frozenset("header masthead menu nav navbar navigation search side
 PLAIN_TOPS = frozenset(("html", "body", "article", "main"))
 #: Share of the page's running text that makes a form or a layout element its wrapper.
 WRAPPER_SHARE = 0.75
+#: Share of the page's running text that a container must hold to be taken as the whole.
+WHOLE_SHARE = 0.9
+#: Pages with a smaller share of their running text at the host's path use their own.
+LEAST_SHARE = 0.05
 
 
 class Element:
@@ -183,19 +189,46 @@ def container_scores(runs: list[Run]) -> dict[str, float]:
     return {path: score / total for path, score in scores.items()}
 
 
+def held_shares(elements: list[Element], runs: list[Run]) -> dict[str, float]:
+    """Share of the page's running text that lies anywhere within each path."""
+    measure(elements, runs, lambda e: e.furniture)
+    held: dict[str, float] = defaultdict(float)
+    for e in elements:
+        if e.size:
+            held[e.path] += e.size / elements[0].size
+    return held
+
+
+def votes(elements: list[Element], runs: list[Run], held: dict[str, float]) -> list[tuple[str, str, float]]:
+    """(path, whole, score) of the page's containers; ``whole`` is the path of
+    the nearest container, itself or around it, with nearly all running text."""
+    whole: dict[str, str] = {}
+    for e in elements:
+        if e.path not in whole:
+            whole[e.path] = e.path if not e.parent or held.get(e.path, 0) >= WHOLE_SHARE else whole[e.parent.path]
+    return [(path, whole[path], score) for path, score in container_scores(runs).items()]
+
+
 def extract(html: str | None, path: str | None = None) -> str:
-    """Text of all elements at ``path``, or at the page's own best path if it has none there."""
-    _, runs = page_runs(html)
+    """Headline and text of all elements at ``path``, or at the page's own best path if it has little there."""
+    elements, runs = page_runs(html)
+    held = held_shares(elements, runs)
     for wanted in (path, None):
         if wanted is None:
-            scores = container_scores(runs)
-            if not scores:
+            own = votes(elements, runs, held)
+            if not own:
                 return ""
-            wanted = min(scores, key=lambda p: (-scores[p], p))
-        blocks: list[str] = []
+            wanted = min(own, key=lambda v: (-v[2], v[0]))[1]
+        elif held and held.get(wanted, 0) < LEAST_SHARE:
+            continue
         known: dict[Element, bool] = {}
-        for block, _, new, text in runs:
-            if block.furniture or not within(block, wanted, known):
+        inside = [not block.furniture and within(block, wanted, known) for block, *_ in runs]
+        headline = None
+        if any(inside) and not any(i and run[0].tag == "h1" for i, run in zip(inside, runs)):
+            headline = next((block for block, link, _, text in runs if block.tag == "h1" and not block.furniture and not link and text.strip()), None)
+        blocks: list[str] = []
+        for i, (block, _, new, text) in zip(inside, runs):
+            if not i and block is not headline:
                 continue
             if new or not blocks:
                 blocks.append("")
@@ -207,14 +240,20 @@ def extract(html: str | None, path: str | None = None) -> str:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """host and path: the container path with most votes among the host's pages."""
+    """host and path: the container path with most votes among the host's
+    pages, moved up to where most pages that have it hold nearly all their text."""
+
+    def page_votes(html: str | None) -> list[dict]:
+        elements, runs = page_runs(html)
+        return [{"path": p, "whole": w, "score": s} for p, w, s in votes(elements, runs, held_shares(elements, runs))]
 
-    @F.pandas_udf("map<string,double>")
-    def scores(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: container_scores(page_runs(h)[1]), na_action=None)
+    @F.pandas_udf("array<struct<path:string,whole:string,score:double>>")
+    def cast(html: pd.Series) -> pd.Series:
+        return html.map(page_votes, na_action=None)
 
-    votes = pages.select("host", F.explode(scores("html")).alias("path", "score")).groupBy("host", "path").agg(F.sum("score").alias("votes"))
-    return votes.groupBy("host").agg(F.max_by("path", F.struct(F.round("votes", 6), "path")).alias("path"))
+    ballots = pages.select("host", F.inline(cast("html"))).groupBy("host", "path", "whole").agg(F.sum("score").alias("votes"), F.count("*").alias("n"))
+    paths = ballots.groupBy("host", "path").agg(F.sum("votes").alias("votes"), F.max_by("whole", F.struct("n", "whole")).alias("whole"))
+    return paths.groupBy("host").agg(F.max_by("whole", F.struct(F.round("votes", 6), "path")).alias("path"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

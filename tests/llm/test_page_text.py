@@ -38,6 +38,19 @@ def test_wrappers_of_the_page_are_not_furniture():
     assert P.extract(page(f"<div class='post'><p>{LONG}</p></div>{side}")) == text
 
 
+def test_text_in_several_containers_is_kept_whole(spark):
+    text = " ".join(LONG.split())
+    box = "<div class='box'><p>Teaser <a href='/x'>More</a></p></div>"
+    split = page(f"<div class='post'><div class='lead'><p>{LONG}</p></div><div class='text'><p>{LONG * 2}</p></div></div>{box}")
+    headed = page(f"<div class='top'><h1>Head</h1><div class='body'><p>{LONG * 3}</p></div></div>{box}")
+    other = page(f"<div class='post'><div class='lead'><p>Hi</p></div></div><div class='story'><p>{LONG * 2}</p></div>")
+    want = [f"{text} {text} {text}", f"Head {text} {text} {text}", f"{text} {text}"]
+    assert [P.extract(x) for x in (split, headed, other)] == want
+    rows = [(i, "https://a.org/", split) for i in range(3)] + [(3, "https://b.org/", headed), (4, "https://a.org/", other)]
+    got = {r["page_id"]: r["text"] for r in P.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: want[0], 1: want[0], 2: want[0], 3: want[1], 4: want[2]}
+
+
 def test_host_votes_decide(spark):
     body = lambda n, side: f"<div class='text a{n}'><p>{'word ' * n}</p></div><div class='box'><p>{'other ' * side}</p></div>"
     rows = [(i, f"https://Site.org/{i}?q=1", page(body(60, 5))) for i in range(6)] + [(6, "https://site.org/6", page(body(5, 40)))]
