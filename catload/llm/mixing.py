@@ -131,6 +131,12 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
     return _rate(steps)
 
 
+def _copies(rate: str) -> Column:
+    """A rate rounded up or down by a hash of doc_id."""
+    draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return F.floor(F.col(rate) + draw)
+
+
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], repeats: bool = True) -> DataFrame:
     """doc_id, n_tokens, posteriors, rate and copies for every row of ``docs``
     (doc_id, text; other columns are ignored).
@@ -148,9 +154,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, flo
     if not repeats:
         highest = rated.agg(F.max("rate")).first()[0] or 1.0
         rated = rated.withColumn("rate", F.col("rate") / F.lit(highest))
-    draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*map(F.lit, domains))
-    return rated.select("doc_id", "n_tokens", F.map_from_arrays(names, "posteriors").alias("posteriors"), "rate", F.floor(F.col("rate") + draw).alias("copies"))
+    return rated.select("doc_id", "n_tokens", F.map_from_arrays(names, "posteriors").alias("posteriors"), "rate", _copies("rate").alias("copies"))
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +171,14 @@ def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(known), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
-def take_mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with their columns, each at most once."""
-    rates = mixing_rates(docs, labelled_languages(docs, labels), weights or LANGUAGE_TARGETS, repeats=False)
+def take_mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] | None = None, repeats: bool = False) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with their columns. With
+    ``repeats`` the mix is as long as ``docs``: rows of scarce languages come
+    several times. Otherwise each comes at most once, and the scarcest language
+    limits the mix. Rows with one doc_id are taken alike."""
+    rates = mixing_rates(docs, labelled_languages(docs, labels), weights or LANGUAGE_TARGETS, repeats)
+    if repeats:
+        mean = F.coalesce(F.try_divide(F.sum(F.col("rate") * F.col("n_tokens")), F.sum("n_tokens")), F.avg("rate"))
+        taken = rates.groupBy("doc_id").agg(mean.alias("_rate")).select("doc_id", _copies("_rate").cast("int").alias("_copies")).where("_copies > 0")
+        return docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
     return docs.join(rates.where("copies > 0").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)

@@ -31,8 +31,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix takes documents so that each language has its share of the tokens."""
-    return mixing.take_mix(docs, read_table(spark, tables_dir, "labels"))
+    """The mix gives each language its share of the tokens: documents of scarce
+    languages are repeated, and only those of languages over their share thinned."""
+    return mixing.take_mix(docs, read_table(spark, tables_dir, "labels"), repeats=True)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

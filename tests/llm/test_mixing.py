@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from catload import session
 from catload.llm import mixing as M
 from catload.sources.tables import read_table
 
@@ -55,6 +56,23 @@ def test_odd_rows(spark):
     assert M.mixing_rates(docs.limit(0), labelled.limit(0), {"a": 1, "b": 1}).count() == 0
 
 
+def test_scarce_language_does_not_shrink_the_mix(spark):
+    import corpus_pipeline
+
+    rng = random.Random(2)
+    words = {"en": "the of and that with", "fr": "le des est dans une", "de": "der und das nicht ein", "es": "el los para como pero"}
+    langs = ["en"] * 400 + ["fr"] * 100 + ["de"] * 100 + ["es"] * 6
+    rows = [(i, " ".join(rng.choice(words[lang].split()) for _ in range(40)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    folder = session.run_dir(spark, "test")
+    docs.select("doc_id").write.parquet(f"{folder}/labels.parquet")
+    mixed = corpus_pipeline.mix_languages(spark, docs, folder)
+    assert mixed.columns == docs.columns
+    n = {r["lang"]: r["count"] for r in mixed.groupBy("lang").count().collect()}
+    assert sum(n.values()) == pytest.approx(len(rows), rel=0.1)
+    assert all(n[lang] / len(rows) == pytest.approx(share, abs=0.04) for lang, share in M.LANGUAGE_TARGETS.items())
+
+
 def test_very_long_run_of_long_words(spark):
     docs = spark.createDataFrame([(1, "unmistakable " * 100_000, "a"), (2, "red green blue", "a"), (3, "one two three", "b")], "doc_id long, text string, domain string")
     model = M.word_model(docs, ["a", "b"])
