@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
 END_ID = 0
 ZSTD_LEVEL = 3
-#: Word pieces whose ids a task remembers; it starts afresh when there are more.
-REMEMBERED_PIECES = 500_000
+#: Word pieces whose ids a worker process holds, twice over at most (some 50 MB); those not met again are forgotten.
+REMEMBERED_PIECES = 100_000
 #: Characters of text that a task splits into pieces at a time, if there are several texts.
 TEXT_AT_ONCE = 1 << 21
 
@@ -46,41 +48,70 @@ DOCUMENT_SCHEMA = "part int, segment int, doc_id long, at long, n_tokens long, i
 
 #: A single blank between two characters that are not white space. The tokenizer never joins text across it.
 PIECE_BREAK = re.compile(r"(?<=[^\s\x85]) (?=[^\s\x85])")
-WHITE_SPACE = re.compile(r"[\s\x85]")
+#: Latin letters and the marks after them, which byte-level tokenizers always take apart in this way.
+PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]*)")
+
+
+class AsBytes(dict):
+    """For ``str.translate``: each character as the tokenizer writes its bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.written = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, character: int) -> str:
+        self[character] = self.written(chr(character))[0][0]
+        return self[character]
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, piece by piece between
-    blanks, and remembers the ids of the pieces that it has met."""
+    """Encodes texts with a byte-level BPE tokenizer, piece by piece between
+    blanks, and remembers the ids of the pieces that it met lately."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        self.line_id = self._ids(["\n a"])[0][0]
+        self.earlier: dict[str, bytes] = {}
+        self.as_bytes = AsBytes(self.tokenizer)
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _unit(self, unit: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(unit.translate(self.as_bytes))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Pieces without white space are encoded many at once, a line feed before each."""
-        single = list(filter(WHITE_SPACE.search, pieces))
-        self.known.update(zip(single, (i.tobytes() for i in self._ids([f" {p}" for p in single])), strict=True))
-        joined = [p for p in pieces if not WHITE_SPACE.search(p)]
-        for at in range(0, len(joined), 2000):
-            part = joined[at : at + 2000]
-            ids = self._ids(["".join(f"\n {p}" for p in part)])[0]
-            cuts = [*np.flatnonzero(ids == self.line_id).tolist(), len(ids)]
-            data = ids.tobytes()
-            self.known.update((p, data[4 * a + 4 : 4 * b]) for p, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
+        """Plain words go to the tokenizer's model at once, other pieces through the whole tokenizer."""
+        others, marks = [], {"": b""}
+        for piece in pieces:
+            plain = PLAIN_WORD.fullmatch(piece)
+            if not plain:
+                others.append(piece)
+                continue
+            word, after = plain.groups()
+            if after not in marks:
+                marks[after] = self._unit(after)
+            self.known[piece] = (self.known.get(word) or self._unit(f" {word}")) + marks[after]
+        self.known.update(zip(others, self._ids([f" {p}" for p in others]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [PIECE_BREAK.split(t) for t in texts]
         if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        self._learn(list({p for pieces in split for p in pieces[1:]} - self.known.keys()))
+            self.earlier, self.known = self.known, {}
+        new = {p for pieces in split for p in pieces[1:]} - self.known.keys()
+        met = new & self.earlier.keys()
+        self.known.update(zip(met, map(self.earlier.__getitem__, met), strict=True))
+        self._learn(list(new - met))
         firsts = self._ids([pieces[0] for pieces in split])
-        return [first.tobytes() + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, split, strict=True)]
+        return [first + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, split, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def encoder_of_process(tokenizer_file: str) -> PieceEncoder:
+    """One encoder serves all tasks of a worker process, so that common pieces are learned once."""
+    return PieceEncoder(tokenizer_file)
 
 
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
@@ -125,7 +156,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, bits: b
     types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.list_(pa.binary()))]
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = PieceEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, number = encoder_of_process(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids, data, size = [], [], 0
 
