@@ -38,8 +38,8 @@ BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
 END_ID = 0
 ZSTD_LEVEL = 3
-#: Word pieces whose ids a worker process holds, twice over at most (some 50 MB); those not met again are forgotten.
-REMEMBERED_PIECES = 100_000
+#: Word pieces whose ids a worker process holds, twice over at most (some 120 MB); those not met again are forgotten.
+REMEMBERED_PIECES = 250_000
 #: Characters of text that a task splits into pieces at a time, if there are several texts.
 TEXT_AT_ONCE = 1 << 21
 
@@ -78,12 +78,13 @@ class PieceEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _unit(self, unit: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(unit.translate(self.as_bytes))]
+        """``unit`` has its blank written as the tokenizer does, other characters as they are."""
+        ids = [t.id for t in self.model.tokenize(unit if unit[1:].isascii() else unit[0] + unit[1:].translate(self.as_bytes))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, pieces: list[str]) -> None:
         """Plain words go to the tokenizer's model at once, other pieces through the whole tokenizer."""
-        others, marks = [], {"": b""}
+        others, marks, blank = [], {"": b""}, self.as_bytes[ord(" ")]
         for piece in pieces:
             plain = PLAIN_WORD.fullmatch(piece)
             if not plain:
@@ -92,7 +93,7 @@ class PieceEncoder:
             word, after = plain.groups()
             if after not in marks:
                 marks[after] = self._unit(after)
-            self.known[piece] = (self.known.get(word) or self._unit(f" {word}")) + marks[after]
+            self.known[piece] = (self.known.get(word) or self._unit(blank + word)) + marks[after]
         self.known.update(zip(others, self._ids([f" {p}" for p in others]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
