@@ -41,15 +41,16 @@ def assign_batches(records: DataFrame, batch_size: int | None) -> DataFrame:
     return records.withColumn("batch_id", batch_id(F.col("seq"), effective_batch_size(batch_size)))
 
 
-def batch_ledger(batched: DataFrame, failing_batches: Iterable[int] = ()) -> DataFrame:
-    """One row per batch: batch_id, n_raw, n_valid, status.
+def batch_ledger(batched: DataFrame, failing_batches: Iterable[int] = (), within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per batch: batch_id, n_raw, n_valid, status, led by the columns
+    ``within`` when each of their values has batches of its own.
 
     ``batched`` holds one row per record with batch_id and reject_reason.
     A batch is 'empty' without a valid record, 'write_failed' when its write
     is in ``failing_batches``, else 'ok'.
     """
     failing = sorted({int(b) for b in failing_batches})
-    counts = batched.groupBy("batch_id").agg(
+    counts = batched.groupBy(*within, "batch_id").agg(
         F.count(F.lit(1)).alias("n_raw"), F.count_if(F.col("reject_reason").isNull()).alias("n_valid")
     )
     status = (
@@ -57,7 +58,7 @@ def batch_ledger(batched: DataFrame, failing_batches: Iterable[int] = ()) -> Dat
         .when(F.col("batch_id").isin(failing) if failing else F.lit(False), "write_failed")
         .otherwise("ok")
     )
-    return counts.select("batch_id", "n_raw", "n_valid", status.alias("status"))
+    return counts.select(*within, "batch_id", "n_raw", "n_valid", status.alias("status"))
 
 
 def empty_batches(ledger: DataFrame) -> DataFrame:

@@ -32,9 +32,12 @@ def running_sums(
     key_span: int,
     block_size: int = BLOCK_SIZE,
     inclusive: bool = True,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add, for each name in ``values``, the sum of that value over all rows
-    with a smaller ``order_col`` (and the row itself when ``inclusive``).
+    with a smaller ``order_col`` (and the row itself when ``inclusive``) and,
+    when ``within`` names columns, the same values in them. These must not be
+    NULL and take few different values.
 
     ``order_col`` must be a non-negative integer key; ``key_span`` bounds its
     largest value and so the number of blocks.
@@ -42,15 +45,16 @@ def running_sums(
     blocked = df.withColumn("_blk", _block(order_col, block_size))
     for name, value in values.items():
         blocked = blocked.withColumn(f"_v_{name}", value.cast("bigint"))
-    totals = blocked.groupBy("_blk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy(*within, "_blk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    earlier = Window.partitionBy(*within).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_blk", *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in values]
+        *within, "_blk", *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in values]
     )
     end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+    inside = Window.partitionBy(*within, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
     n_blocks = key_span // block_size + 1
-    out = blocked.join(_maybe_broadcast(offsets, n_blocks), "_blk")
+    # With groups the number of rows has no bound known here, so Spark decides how to join.
+    out = blocked.join(offsets if within else _maybe_broadcast(offsets, n_blocks), [*within, "_blk"])
     for n in values:
         out = out.withColumn(n, (F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0))).cast("bigint"))
     return out.drop("_blk", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])

@@ -12,13 +12,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from catload.functions import json_fields as jf
 from catload.schema import DECLARED_AS_TEXT, DECLARED_KEYS, DECLARED_WITH_LISTS, LIST_FIELDS, TARGET_COLUMNS, TEXT_FIELDS
 
+#: The instant that the named jobs stamp when they are given none, so that their results can be repeated.
 DEFAULT_T = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
+OTHER_KEYS = "other_keys"
+OTHER_KEY = StructType([StructField("key", StringType()), StructField("value", StringType())])
+
 
 # When a value's text alone cannot decide its rule. Outside these cases a
 # string and a number with the same text convert alike, so the VARIANT need
@@ -123,8 +127,8 @@ def rating_columns() -> tuple[tuple[Column, Column], tuple[Column, Column]]:
 
 
 def stamp_columns(at: datetime | None = None) -> list[Column]:
-    """ingestion_timestamp = at, ingestion_date = the UTC date of at."""
-    at = at or DEFAULT_T
+    """ingestion_timestamp = at (now when not given), ingestion_date = the UTC date of at."""
+    at = at or datetime.now(timezone.utc)
     if at.tzinfo is None:
         at = at.replace(tzinfo=timezone.utc)
     day = at.astimezone(timezone.utc).date()
@@ -176,10 +180,31 @@ def nested_to_json(parsed: DataFrame) -> DataFrame:
     )
 
 
-def normalize(parsed: DataFrame, at: datetime | None = None, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+def other_keys_column() -> Column:
+    """The record's keys outside the declared schema with their values as text,
+    in ascending order of key. The stamps' names count as declared, since a
+    load sets them. Records without such keys are not read again."""
+    known = ", ".join(jf.sql_string(k) for k in TARGET_COLUMNS)
+    texts = jf.mark_numbers(F.col("raw"))
+    entries = F.map_entries(F.map_filter(F.from_json(texts, "map<string,string>"), lambda k, _: ~k.isin(*TARGET_COLUMNS)))
+    values = F.from_json(F.col("raw"), "map<string,variant>")
+
+    def as_text(entry: Column) -> Column:
+        text = jf.unmark_numbers(entry["value"], F.col("raw"))
+        kind = F.schema_of_variant(values[entry["key"]])
+        text = F.when(text.isin("true", "false") & (kind == "BOOLEAN"), F.initcap(text)).when(
+            text.isin("{}", "[]") & (kind != "STRING"), F.lit(None)).otherwise(text)
+        return F.struct(entry["key"].alias("key"), text.alias("value"))
+
+    found = F.expr(f"size(array_except(json_object_keys(raw), array({known}))) > 0")
+    return F.when(found, F.array_sort(F.transform(entries, as_text))).otherwise(F.array()).cast(ArrayType(OTHER_KEY))
+
+
+def normalize(parsed: DataFrame, at: datetime | None = None, keep: tuple[str, ...] = ("seq",), other_keys: bool = False) -> DataFrame:
     """Typed target columns plus reject_reason for every parsed line.
 
-    Rejected lines keep NULL in all target columns. Unknown keys are dropped.
+    Rejected lines keep NULL in all target columns. Unknown keys are dropped,
+    or kept in the column ``other_keys`` when that is asked for.
     """
     _, rating_ok = jf.as_double_sql(_kind("average_rating"), _txt("average_rating"))
     _, count_ok = jf.as_bigint_sql(_kind("rating_number"), _txt("rating_number"))
@@ -203,6 +228,8 @@ def normalize(parsed: DataFrame, at: datetime | None = None, keep: tuple[str, ..
             out.append(F.expr(f"CASE WHEN reject_reason IS NULL THEN {typed[c]} END").alias(c))
         else:
             out.append(F.when(F.col("reject_reason").isNull(), stamps[c]).alias(c))
+    if other_keys:
+        out.append(F.when(F.col("reject_reason").isNull(), other_keys_column()).alias(OTHER_KEYS))
     return with_reason.select(*keep, *out, "reject_reason")
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catload.schema import CLUSTER_COLUMNS, PARTITION_COLUMN, PRODUCT_SCHEMA, TARGET_COLUMNS, WAREHOUSE_TYPES, TableSpec
@@ -112,22 +113,27 @@ def clustered(df: DataFrame, cluster_by=CLUSTER_COLUMNS, partition_by: str | Non
     return ranged.sortWithinPartitions(*keys).drop("_tiebreak")
 
 
+def counted_write(df: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """Write ``df`` and return how many rows the write itself took in."""
+    seen = Observation()
+    save(df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write)
+    return seen.get["n_rows"]
+
+
 def write_path(df: DataFrame, path: str, mode: str = "append", partition_by: str | None = PARTITION_COLUMN,
-               cluster_by=CLUSTER_COLUMNS, expected_rows: int | None = None) -> None:
-    """Write to a Parquet folder, partitioned by day and clustered."""
+               cluster_by=CLUSTER_COLUMNS, expected_rows: int | None = None) -> int:
+    """Write to a Parquet folder, partitioned by day and clustered; returns the number of rows written."""
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
     out = clustered(df, cluster_by, partition_by, expected_rows) if cluster_by else df
-    writer = out.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    by = [partition_by] if partition_by else []
+    return counted_write(out, lambda w: w.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*by).parquet(path))
 
 
 def insert(df: DataFrame, table: str, mode: str = "append", cluster_by=CLUSTER_COLUMNS,
            partition_by: str | None = PARTITION_COLUMN, replace_partitions: bool = False,
-           expected_rows: int | None = None) -> None:
-    """Insert rows into an existing table.
+           expected_rows: int | None = None) -> int:
+    """Insert rows into an existing table; returns the number of rows written.
 
     append adds rows without deduplication; overwrite replaces the whole table
     (static mode), or only the partitions written when ``replace_partitions``.
@@ -140,12 +146,11 @@ def insert(df: DataFrame, table: str, mode: str = "append", cluster_by=CLUSTER_C
     out = df.select(*columns)
     if cluster_by:
         out = clustered(out, cluster_by, partition_by, expected_rows)
-    writer = out.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic" if replace_partitions else "static")
     try:
-        writer.insertInto(table, overwrite=(mode == "overwrite"))
+        return counted_write(out, lambda w: w.option("maxRecordsPerFile", ROWS_PER_FILE).insertInto(table, overwrite=(mode == "overwrite")))
     finally:
         spark.conf.set(key, previous)
 

@@ -100,6 +100,15 @@ def with_seq(df: DataFrame, order_col: str = "line_id", seq_col: str = "seq",
     return running_sums(keyed, "_key", {seq_col: F.lit(1)}, span, max(BLOCK_SIZE, span // MAX_BLOCKS), inclusive=False).drop("_key")
 
 
+def first_lines(numbered: DataFrame, n: int, stats: tuple[int, int | None, int | None], order_col: str = "line_id") -> DataFrame:
+    """The first ``n`` of lines numbered by ``with_seq``. With dense ids the
+    scan itself skips what lies beyond them."""
+    rows, lo, hi = stats
+    if rows and hi - lo + 1 == rows:
+        numbered = numbered.where(F.col(order_col) < F.lit(lo + n))
+    return numbered.where(F.col("seq") < F.lit(n))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the input has fewer splits than cores.
 
