@@ -28,10 +28,13 @@ from catload.sources.tables import read_table
 #: Hosts whose winning paths may be sent to every task; beyond it they are joined by a shuffle.
 MAX_SENT_HOSTS = 100_000
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag or a declaration. Quotes hold a value only right after an equals sign; what is never closed runs to the end.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg xmp".split())
+RAW_ENDS = {tag: re.compile(f"</{tag}[^>]*>", re.I) for tag in RAW}
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 FURNITURE = frozenset("nav header footer aside form button select menu dialog head".split()) | RAW
 FURNITURE_NAMES = frozenset(
@@ -42,6 +45,14 @@ FURNITURE_NAMES = frozenset(
 #: What a wrapper of a whole page may be named for, as in "content-sidebar-wrap".
 LAYOUT_NAMES = frozenset("header masthead menu nav navbar navigation search sidebar".split())
 PLAIN_TOPS = frozenset(("html", "body", "article", "main"))
+#: Words that go with a name of furniture, as in "share-buttons" or "related-posts"; with others, as in "related-work", it is a topic.
+PART_NAMES = frozenset(
+    "area banner bar block body box button buttons container form inner item items label link links list message module outer panel post posts section slot "
+    "thread title tools top unit widget wrap wrapper".split()
+)
+#: Elements of running text, which are never furniture for their names inside an article.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption table".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Share of the page's running text that makes a form or a layout element its wrapper.
 WRAPPER_SHARE = 0.75
 #: Share of the page's running text that a container must hold to be taken as the whole.
@@ -51,7 +62,7 @@ LEAST_SHARE = 0.05
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "listed", "named", "layout", "furniture", "size")
+    __slots__ = ("tag", "parent", "path", "listed", "named", "layout", "furniture", "size", "in_article", "in_header")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str):
         self.tag, self.parent, self.size = tag, parent, 0
@@ -63,10 +74,20 @@ class Element:
         names = set(re.split(r"[-_\s]+", " ".join((*classes, found.get("id", "").lower(), found.get("role", "").lower()))))
         self.listed = bool(names & FURNITURE_NAMES)
         hits = names & FURNITURE_NAMES if tag not in PLAIN_TOPS and not names & {"has", "with", "no"} else frozenset()
+        self.in_article = bool(parent and (parent.in_article or parent.tag in ("article", "main")))
+        if hits and self.in_article:
+            whole = (set(re.split("[-_]", c)) for c in (*classes, found.get("id", "").lower(), found.get("role", "").lower()))
+            clear = [w for w in whole if w & FURNITURE_NAMES and w <= FURNITURE_NAMES | PART_NAMES]
+            hits = hits.intersection(*[set().union(*clear)]) if tag not in PROSE else frozenset()
+        # An article's own header holds its headline.
+        own_header = tag == "header" and self.in_article and not parent.furniture
+        self.in_header = own_header or bool(parent and parent.in_header and tag not in FURNITURE and not hits)
         self.named = tag in FURNITURE or "hidden" in found or bool(hits)
         self.layout = self.named and (tag == "form" or tag not in FURNITURE) and "hidden" not in found and hits <= LAYOUT_NAMES
-        self.furniture = self.named or bool(parent and parent.furniture)
+        self.furniture = (self.named or bool(parent and parent.furniture)) and not self.is_headline()
 
+    def is_headline(self) -> bool:
+        return self.in_header and self.tag in HEADINGS
 
 
 #: (element, inside a link, starts a block, text)
@@ -89,20 +110,16 @@ def text_runs(html: str, elements: list[Element]) -> Iterator[Run]:
     """Each run of text, in page order. Adds the page's elements to ``elements``, parents first."""
     top = block = Element("html", None, "")
     elements.append(top)
-    links, at, new, skip_to = 0, 0, True, None
-    for m in TOKEN.finditer(html):
-        if skip_to and not (m[1] and m[2].lower() == skip_to):
-            continue
-        if m.start() > at and not skip_to:
+    links, at, new = 0, 0, True
+    while m := TOKEN.search(html, at):
+        if m.start() > at:
             yield block, links > 0, new, html[at : m.start()]
             new = False
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        if skip_to:
-            skip_to = None
-        elif m[1]:
+        if m[1]:
             if tag == "a":
                 links = max(0, links - 1)
             elif tag not in INLINE:
@@ -112,7 +129,9 @@ def text_runs(html: str, elements: list[Element]) -> Iterator[Run]:
                 if node and node.parent:
                     block, links = node.parent, 0
         elif tag in RAW:
-            skip_to = None if m[3].endswith("/") else tag
+            if not m[3].endswith("/"):  # what it holds is no markup
+                end = RAW_ENDS[tag].search(html, at)
+                at = end.end() if end else len(html)
         elif tag in VOID:
             new = new or tag in ("br", "hr")
         elif tag == "a":
@@ -123,7 +142,7 @@ def text_runs(html: str, elements: list[Element]) -> Iterator[Run]:
                 block = block.parent
             block = Element(tag, block, m[3])
             elements.append(block)
-    if at < len(html) and not skip_to:
+    if at < len(html):
         yield block, links > 0, new, html[at:]
 
 
@@ -162,7 +181,7 @@ def page_runs(html: str | None) -> tuple[list[Element], list[Run]]:
     least = WRAPPER_SHARE * elements[0].size
     for e in elements:
         wrapper = e.layout and e.size > 0 and e.size >= least
-        e.furniture = (e.named and not wrapper) or bool(e.parent and e.parent.furniture)
+        e.furniture = ((e.named and not wrapper) or bool(e.parent and e.parent.furniture)) and not e.is_headline()
     return elements, runs
 
 

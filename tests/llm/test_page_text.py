@@ -1,5 +1,7 @@
 """Main text of made-up pages, with furniture, broken markup and a shared host."""
 
+import time
+
 from catload.llm import page_text as P
 
 LONG = "The river runs past the old mill and turns south before the bridge. " * 4
@@ -21,6 +23,21 @@ def test_extraction():
     assert P.extract("<div>" * 3000 + "deep") == "deep"
 
 
+def test_articles_are_kept_whole():
+    text = " ".join(LONG.split())
+    body = (f"<article><header><h1>Head</h1><p class='byline'>By A. Writer</p></header><div class='lead'><p>Short lead.</p></div><p title=don't>{LONG}</p>"
+            f"<div class='related-work'><p>Earlier mills.</p></div><p class='market-share'>A third.</p><h2 id='login'>Logging in</h2><p data-x='a>b'>Isn't it?</p>"
+            f"<script>if (a<b) document.write('</p>');</script><div class='share-buttons'>Share</div><div class='related-posts'><p>{LONG}</p></div></article>")
+    assert P.extract(page(body)) == f"Head Short lead. {text} Earlier mills. A third. Logging in Isn't it?"
+
+
+def test_unclosed_tags_take_linear_time():
+    for part in ("<b '", "<a x=\"", "<!", "<div ", "<b x='"):
+        start = time.process_time()
+        P.extract("<p>before</p>" + part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 10
+
+
 def test_long_class_lists_keep_containers_apart():
     utilities = " ".join(f"u-{a}{b}" for a in "abcdefghijklmnop" for b in "qrstuvwxyz")
     html = page(f"<div class='{utilities}'><div class='{utilities}'><div class='story'><p>{LONG * 4}</p></div><div class='box'><p>Teaser <a href='/x'>More</a></p></div></div></div>")
