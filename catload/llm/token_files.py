@@ -47,7 +47,7 @@ SEGMENT_SCHEMA = "part int, segment int, doc_ids array<long>, n_tokens array<lon
 DOCUMENT_SCHEMA = "part int, segment int, doc_id long, at long, n_tokens long, ids_crc32 long"
 
 #: A single blank between two characters that are not white space. The tokenizer never joins text across it.
-PIECE_BREAK = re.compile(r"(?<=[^\s\x85]) (?=[^\s\x85])")
+PIECE_BREAK = re.compile(r" (?=[^\s\x85])(?<=[^\s\x85] )")
 #: Latin letters and the marks after them, which byte-level tokenizers always take apart in this way.
 PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]*)")
 
@@ -101,7 +101,7 @@ class PieceEncoder:
         split = [PIECE_BREAK.split(t) for t in texts]
         if len(self.known) > REMEMBERED_PIECES:
             self.earlier, self.known = self.known, {}
-        new = {p for pieces in split for p in pieces[1:]} - self.known.keys()
+        new = set().union(*split) - self.known.keys()
         met = new & self.earlier.keys()
         self.known.update(zip(met, map(self.earlier.__getitem__, met), strict=True))
         self._learn(list(new - met))
