@@ -40,10 +40,10 @@ def failed_batch_sample(spark: SparkSession, tables_dir: str, batch_size: int |
                         failing_batches=()) -> DataFrame:
     """Writes the samples to a quarantine table and returns them."""
     size = B.effective_batch_size(batch_size)
-    records = session.checkpoint(C.batched(spark, tables_dir, size))
-    ledger = B.batch_ledger(records, failing_batches)
+    ledger, _ = C.ledger(spark, tables_dir, size, failing_batches)
+    lines = B.assign_batches(C.lines(spark, tables_dir), size)
     path = f"{session.run_dir(spark, 'failed_batch_sample')}/quarantine_failed_samples"
-    B.failed_batch_sample(records, ledger, size).write.parquet(path)
+    B.failed_batch_sample(lines, ledger, size).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -180,24 +180,29 @@ def nested_to_json(parsed: DataFrame) -> DataFrame:
     )
 
 
-def other_keys_column() -> Column:
-    """The record's keys outside the declared schema with their values as text,
-    in ascending order of key. The stamps' names count as declared, since a
-    load sets them. Records without such keys are not read again."""
-    known = ", ".join(jf.sql_string(k) for k in TARGET_COLUMNS)
-    texts = jf.mark_numbers(F.col("raw"))
-    entries = F.map_entries(F.map_filter(F.from_json(texts, "map<string,string>"), lambda k, _: ~k.isin(*TARGET_COLUMNS)))
-    values = F.from_json(F.col("raw"), "map<string,variant>")
+def keys_as_text(raw: Column, leave_out: tuple[str, ...] = ()) -> Column:
+    """The top-level keys of a JSON object with their values as text, but for
+    those to leave out: a list of key and value, in ascending order of key."""
+    texts = F.from_json(jf.mark_numbers(raw), "map<string,string>")
+    kept = F.map_filter(texts, lambda k, _: ~k.isin(*leave_out)) if leave_out else texts
+    values = F.from_json(raw, "map<string,variant>")
 
     def as_text(entry: Column) -> Column:
-        text = jf.unmark_numbers(entry["value"], F.col("raw"))
-        kind = F.schema_of_variant(values[entry["key"]])
+        text = jf.unmark_numbers(entry["value"], raw)
+        kind = F.schema_of_variant(values[entry["key"]])  # asked for only where the text leaves it open
         text = F.when(text.isin("true", "false") & (kind == "BOOLEAN"), F.initcap(text)).when(
             text.isin("{}", "[]") & (kind != "STRING"), F.lit(None)).otherwise(text)
         return F.struct(entry["key"].alias("key"), text.alias("value"))
 
+    return F.array_sort(F.transform(F.map_entries(kept), as_text))
+
+
+def other_keys_column() -> Column:
+    """The record's keys outside the declared schema. The stamps' names count
+    as declared, since a load sets them. Records without such keys are not read again."""
+    known = ", ".join(jf.sql_string(k) for k in TARGET_COLUMNS)
     found = F.expr(f"size(array_except(json_object_keys(raw), array({known}))) > 0")
-    return F.when(found, F.array_sort(F.transform(entries, as_text))).otherwise(F.array()).cast(ArrayType(OTHER_KEY))
+    return F.when(found, keys_as_text(F.col("raw"), TARGET_COLUMNS)).otherwise(F.array()).cast(ArrayType(OTHER_KEY))
 
 
 def normalize(parsed: DataFrame, at: datetime | None = None, keep: tuple[str, ...] = ("seq",), other_keys: bool = False) -> DataFrame:

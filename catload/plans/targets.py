@@ -6,10 +6,13 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catload import session
 from catload.operators import catalog as CAT
+from catload.operators import history as H
 from catload.schema import PRODUCT_SCHEMA, PRODUCTS, TARGET_COLUMNS, TableSpec
+from catload.session import stored
 from catload.sinks import tables as sinks
 
 
@@ -35,14 +38,34 @@ def reload_overwrite(table: str, feed_valid: DataFrame) -> None:
 
 
 def rerun_partition(table: str, feed_valid: DataFrame, day: date) -> None:
-    """Replace the partition of ``day`` with the feed's valid rows. The
-    partition is emptied first, so that a feed without valid rows leaves none."""
-    spark = feed_valid.sparkSession
+    """Replace the partition of ``day`` with the feed's valid rows. The old
+    rows go when the new ones are committed, so a failed write leaves the day
+    as it was. Only a feed without valid rows empties the day."""
+    if not sinks.insert(feed_valid.select(*TARGET_COLUMNS), table, "overwrite", replace_partitions=True):
+        empty_partition(feed_valid.sparkSession, table, day)
+
+
+def empty_partition(spark: SparkSession, table: str, day: date) -> None:
     columns = [c for c in TARGET_COLUMNS if c != "ingestion_date"]
     empty = spark.createDataFrame([], PRODUCT_SCHEMA).select(*columns)
     names = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ingestion_date = DATE'{day}') ({names}) SELECT * FROM {{empty}}", empty=empty)
-    sinks.insert(feed_valid.select(*TARGET_COLUMNS), table, "overwrite", replace_partitions=True)
+
+
+def expire_versions(spark: SparkSession, table: str, cutoff: date) -> int:
+    """Drop superseded product versions loaded before ``cutoff`` from the
+    table; returns how many rows went. Only days that lose rows are written anew."""
+    marked = stored(H.mark_expired(spark.table(table), cutoff).where(F.col("ingestion_date") < F.lit(cutoff)), "old-versions")
+    # One small row for each day before the cutoff.
+    days = marked.groupBy("ingestion_date").agg(F.count_if("expired").alias("gone"), F.count_if(~F.col("expired")).alias("left")).where("gone > 0").collect()
+    partly = [r["ingestion_date"] for r in days if r["left"]]
+    if partly:
+        kept = marked.where(~F.col("expired") & F.col("ingestion_date").isin(partly))
+        sinks.insert(kept.select(*TARGET_COLUMNS), table, "overwrite", replace_partitions=True, expected_rows=sum(r["left"] for r in days))
+    for row in days:
+        if not row["left"]:
+            empty_partition(spark, table, row["ingestion_date"])
+    return sum(r["gone"] for r in days)
 
 
 def merge_into_version(spark: SparkSession, table: str, feed_valid: DataFrame, version_dir: str, view: str) -> str:
