@@ -9,6 +9,7 @@ from catload import session
 from catload.jobs import common as C
 from catload.operators import catalog as CAT
 from catload.operators import graph as G
+from catload.operators import prices
 from catload.operators import profiles as P
 from catload.operators import records as R
 from catload.operators.records import DEFAULT_T, valid_rows
@@ -139,3 +140,7 @@ def approx_rating_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 
 def approx_top_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CAT.top_stores(C.valid(spark, tables_dir))
+
+
+def product_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.product_prices(C.valid(spark, tables_dir))
