@@ -1,85 +1,106 @@
-"""Licence notices in documents, by word-bigram overlap with templates.
-
-Texts are compared piece by piece: every line, and every paragraph (lines
-between blank ones). A piece is normalised to lower-case words of letters and
-digits. Its likeness to a template is the Dice coefficient of their word
-bigrams, repeats included. Pieces and templates of very different size cannot
-be alike, so a piece only meets templates within the size bounds that the
-threshold implies. Pieces outside all bounds, or with too few words that any
-template uses, are left out before any bigram is made.
+"""Licence notices anywhere in documents, by word-bigram overlap with templates.
+
+A text is normalised to lower-case words of letters and digits, so line breaks
+and comment marks don't matter. A template of n bigrams is laid over every stretch
+of n bigrams in the text (shorter at its end), and their likeness is the Dice
+coefficient of both, repeats included.
+
+Few stretches are ever compared. Texts below the size bound of a template can't match it. Of a
+template's bigrams a match may lack only so many; of one more, its *anchors*, it
+holds at least one. The rarest-looking bigrams are taken as anchors, and only documents
+with an anchor go beyond the first look.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import re
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catload.llm.licence_templates import FAMILIES
 from catload.sources.tables import read_table
 
 MIN_DICE = 0.8
-
-#: Usual notices, by SPDX licence identifier.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-            "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-            "subject to the following conditions:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
-
-
-def _bigrams(words: str) -> Column:
-    """Pairs of neighbouring words."""
-    pair = lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1))
-    return F.transform(F.sequence(F.lit(0), F.size(words) - 2), pair)
-
-
-def _words(text: Column) -> Column:
-    """Words of a text in lower case."""
-    return F.array_remove(F.split(text, r"[\x00-/:-`{-\x7F]+"), "")
-
-
-def find_licences(docs: DataFrame, templates=TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """doc_id, licence and dice (the best over the document's pieces) for every
-    notice found in ``docs`` (doc_id, text; other columns are ignored). Rows
-    with one doc_id count as one document. NULL and empty texts have none;
-    templates of one word match nothing."""
-    spark = docs.sparkSession
-    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
-    known = known.select("template", "licence", _words(F.lower("text")).alias("w")).where("size(w) > 1")
-    known = known.select("template", "licence", "w", (F.size("w") - 1).alias("n_template"), _bigrams("w").alias("b"))
-    ratio = min_dice / (2 - min_dice)
-    within = lambda size, n: size.between(n * ratio, n / ratio)
-    sizes = [r[0] for r in known.select("n_template").distinct().collect()]
-    vocabulary = [r[0] for r in known.select(F.explode("w")).distinct().collect()]
-    known = known.select("template", "licence", "n_template", F.explode("b").alias("known")).groupBy("template", "licence", "n_template", "known").agg(F.count("*").alias("n_known"))
-
-    text = F.lower("text")
-    pieces = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t]*\n")))
-    # Words are split inside the generator: outside, every size test below would split them again.
-    pieces = docs.where("text IS NOT NULL").select("doc_id", F.posexplode(F.transform(pieces, _words)).alias("piece", "w"))
-    pieces = pieces.select("doc_id", "piece", "w", (F.size("w") - 1).alias("n_piece"))
-    pieces = pieces.where(reduce(or_, [within(F.col("n_piece"), n) for n in sizes], F.lit(False)))
-    # An alike piece shares at least this part of its bigrams, and so has as many words that templates use.
-    pieces = pieces.where(F.size(F.filter("w", lambda x: x.isin(vocabulary))) >= F.col("n_piece") * ratio)
-    pairs = pieces.select("doc_id", "piece", "n_piece", _bigrams("w").alias("b")).select("doc_id", "piece", "n_piece", F.explode("b").alias("bigram"))
-    # The templates are a short fixed list.
-    shared = pairs.join(F.broadcast(known), (F.col("bigram") == F.col("known")) & within(F.col("n_piece"), F.col("n_template")))
-    key = ["doc_id", "piece", "template", "licence", "n_piece", "n_template"]
-    shared = shared.groupBy(*key, "known", "n_known").count().groupBy(*key).agg(F.sum(F.least("count", "n_known")).alias("n"))
-    dice = shared.select("doc_id", "licence", (2 * F.col("n") / (F.col("n_piece") + F.col("n_template"))).alias("dice"))
-    return dice.where(F.col("dice") >= min_dice).groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
+#: Matches of one family that begin within so many words are taken for one notice.
+SAME_PLACE = 50
+#: A window over positions has this length, whatever the template's size.
+_SCALE = 1_000_000
+_SEPARATORS = r"[\x00-/:-`{-\x7F]+"
+#: Frequent English words; a bigram of them makes a poor anchor.
+_FREQUENT = frozenset("a and any are as be by for in is it not of or that the this to under with you".split())
+
+_TEMPLATE = "template int, family string, licence string, n_template int, max_missing int, known string, n_known int, anchor boolean"
+
+
+def _template_bigrams(families: dict, min_dice: float) -> list[tuple]:
+    """One row for each distinct bigram of each template. Templates of one word have none."""
+    rows = []
+    templates = [(family, *t) for family, ts in families.items() for t in ts]
+    for i, (family, licence, text) in enumerate(templates):
+        words = [w for w in re.split(_SEPARATORS, text.lower()) if w]
+        counts = Counter(f"{a} {b}" for a, b in zip(words, words[1:]))
+        n, covered = len(words) - 1, 0
+        missing = int(n * (1 - min_dice / (2 - min_dice)) + 1e-9)
+        for bigram in sorted(counts, key=lambda b: (sum(w in _FREQUENT for w in b.split()), -len(b), b)):
+            rows.append((i, family, licence, n, missing, bigram, counts[bigram], covered <= missing))
+            covered += counts[bigram]
+    return rows
+
+
+def _among(words: Column, bigrams: list[str]) -> Column:
+    """Positions of the given bigrams in a list of words."""
+    first = sorted({b.split()[0] for b in bigrams})
+    bigram = lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1))
+    found = lambda i: F.when(F.get(words, i).isin(first), bigram(i).isin(bigrams)).otherwise(False)
+    return F.filter(F.sequence(F.lit(0), F.greatest(F.size(words) - 2, F.lit(0))), found)
+
+
+def _from_words(build) -> Column:
+    """``build`` of the text's words, which are split once however often it uses them."""
+    words = F.array_remove(F.split(F.lower("text"), _SEPARATORS), "")
+    return F.get(F.transform(F.array(words), build), F.lit(0))
+
+
+def find_licences(docs: DataFrame, families: dict = FAMILIES, min_dice: float = MIN_DICE) -> DataFrame:
+    """doc_id, licence and dice (the best in the document) for every notice
+    found in ``docs`` (doc_id, text; other columns are ignored). Rows with one doc_id count as one document.
+    NULL and empty texts have none."""
+    rows = _template_bigrams(families, min_dice)
+    known = docs.sparkSession.createDataFrame(rows, _TEMPLATE)
+    anchors, bigrams = sorted({r[5] for r in rows if r[7]}), sorted({r[5] for r in rows})
+
+    candidates = docs.select("doc_id", "text").where(_from_words(lambda w: F.size(_among(w, anchors)) > 0))
+    shared = _from_words(lambda w: F.transform(_among(w, bigrams), lambda i: F.struct(
+        i.alias("at"), F.concat_ws(" ", F.get(w, i), F.get(w, i + 1)).alias("bigram"), (F.size(w) - 1).alias("n_text"))))
+    hits = candidates.select("doc_id", F.xxhash64("text").alias("version"), F.explode(shared).alias("hit")).select("doc_id", "version", "hit.*")
+    # The templates are a fixed list of a few thousand bigrams.
+    hits = hits.join(F.broadcast(known), (F.col("bigram") == F.col("known")) & (F.col("n_text") >= F.col("n_template") - F.col("max_missing")))
+
+    # Equal rows give equal hits; one of each is enough.
+    text = ["doc_id", "version", "template"]
+    hits = hits.dropDuplicates([*text, "at"])
+    whole = Window.partitionBy(*text)
+    hits = hits.withColumn("anchored", F.max("anchor").over(whole)).withColumn("n_hits", F.count("*").over(whole))
+    hits = hits.where(F.col("anchored") & (F.col("n_hits") >= F.col("n_template") - F.col("max_missing")))
+
+    # A bigram counts as often as the template has it: an occurrence is spare if
+    # the stretch already holds that many before it.
+    most = max((r[6] for r in rows), default=1)
+    earlier = F.collect_list("at").over(Window.partitionBy(*text, "bigram").orderBy("at").rowsBetween(-most, -1))
+    hits = hits.withColumn("spare_from", F.coalesce(F.get(earlier, F.size(earlier) - F.col("n_known")), F.lit(-1)))
+    # Positions in units of the template's size make every stretch equally long.
+    hits = hits.withColumn("place", F.floor(F.col("at").cast("bigint") * _SCALE / F.col("n_template")))
+    longest = max((r[3] for r in rows), default=1)
+    stretch = Window.partitionBy(*text).orderBy("place").rangeBetween(0, _SCALE - _SCALE // (2 * longest))
+    n_shared = F.size(F.filter(F.collect_list("spare_from").over(stretch), lambda x: x < F.col("at")))
+    length = F.least(F.col("n_template"), F.col("n_text") - F.col("at"))
+    matches = hits.withColumn("dice", 2 * n_shared / (length + F.col("n_template"))).where(F.col("dice") >= min_dice)
+
+    near = Window.partitionBy("doc_id", "version", "family").orderBy("at").rangeBetween(-SAME_PLACE, SAME_PLACE)
+    closest = matches.withColumn("closest", F.max("dice").over(near)).where("dice = closest")
+    return closest.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
