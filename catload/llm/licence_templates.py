@@ -16,6 +16,7 @@ _GNU_OPENING = (
 )
 _WEB, _STREET = "<https://fsf.org/>", "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
 _GPL, _LGPL, _AGPL = "GNU General Public License", "GNU Lesser General Public License", "GNU Affero General Public License"
+_LIBRARY_GPL = "GNU Library General Public License"
 
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
@@ -54,13 +55,17 @@ FAMILIES = {
     "GNU": (
         ("GPL-2.0-only", "licensed under the GNU General Public License, version 2"),
         ("GPL-3.0-only", "licensed under the GNU General Public License, version 3"),
+        ("GPL-1.0-or-later", _GNU_HEADER.format(name=_GPL, version="1")),
         ("GPL-2.0-or-later", _GNU_HEADER.format(name=_GPL, version="2")),
         ("GPL-3.0-or-later", _GNU_HEADER.format(name=_GPL, version="3")),
+        ("LGPL-2.0-or-later", _GNU_HEADER.format(name=_LIBRARY_GPL, version="2")),
         ("LGPL-2.1-or-later", _GNU_HEADER.format(name=_LGPL, version="2.1")),
         ("LGPL-3.0-or-later", _GNU_HEADER.format(name=_LGPL, version="3")),
         ("AGPL-3.0-or-later", _GNU_HEADER.format(name=_AGPL, version="3")),
+        ("GPL-1.0-only", _GNU_OPENING.format(name=_GPL, version="1, February 1989", years="1989", address=_STREET)),
         ("GPL-2.0-only", _GNU_OPENING.format(name=_GPL, version="2, June 1991", years="1989, 1991", address=_STREET)),
         ("GPL-3.0-only", _GNU_OPENING.format(name=_GPL, version="3, 29 June 2007", years="2007", address=_WEB)),
+        ("LGPL-2.0-only", _GNU_OPENING.format(name=_LIBRARY_GPL, version="2, June 1991", years="1991", address=_STREET)),
         ("LGPL-2.1-only", _GNU_OPENING.format(name=_LGPL, version="2.1, February 1999", years="1991, 1999", address=_STREET)),
         ("LGPL-3.0-only", _GNU_OPENING.format(name=_LGPL, version="3, 29 June 2007", years="2007", address=_WEB)),
         ("AGPL-3.0-only", _GNU_OPENING.format(name=_AGPL, version="3, 19 November 2007", years="2007", address=_WEB)),
