@@ -179,6 +179,6 @@ def take_mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] |
     rates = mixing_rates(docs, labelled_languages(docs, labels), weights or LANGUAGE_TARGETS, repeats)
     if repeats:
         mean = F.coalesce(F.try_divide(F.sum(F.col("rate") * F.col("n_tokens")), F.sum("n_tokens")), F.avg("rate"))
-        taken = rates.groupBy("doc_id").agg(mean.alias("_rate")).select("doc_id", _copies("_rate").cast("int").alias("_copies")).where("_copies > 0")
-        return docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+        taken = rates.groupBy("doc_id").agg(mean.alias("rate")).select("doc_id", F.explode(F.array_repeat(F.lit(0), _copies("rate").cast("int")))).select("doc_id")
+        return docs.join(taken, "doc_id").select(*docs.columns)
     return docs.join(rates.where("copies > 0").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)

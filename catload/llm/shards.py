@@ -20,6 +20,7 @@ ROUND_BITS = 8
 HASH_BITS = 64
 #: Shards whose directory may be sent to every task; beyond it rows are joined to it by a shuffle.
 MAX_SENT_SHARDS = 1_000_000
+TASKS_PER_SHARD = 4
 
 
 def _prefix(bits: Column, shift: int) -> Column:
@@ -65,18 +66,21 @@ def shard_documents(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> None:
     """Write the rows of ``docs`` under ``folder``: a sub-folder with one file
-    for each shard, in which documents lie in the order of their hashes."""
+    for each shard, in which documents lie in the order of their hashes. The
+    sub-folders are the column ``shard_bits``; it takes the place of one in ``docs``."""
     shards = stored(shard_documents(docs, max_bytes).select(F.concat(F.lit("b"), "shard").alias("shard_bits")).distinct(), "shard-directory")
     n_shards, least = shards.agg(F.count("*"), F.min(F.length("shard_bits"))).first()
     # Hashes are even, so few shards share the bits that the shallowest one has.
-    shards = shards.withColumn("_start", F.substring("shard_bits", 1, least or 1))
+    shards = shards.withColumn("start", F.substring("shard_bits", 1, least or 1))
     if n_shards <= MAX_SENT_SHARDS:
         shards = F.broadcast(shards)
     bits = F.concat(F.lit("b"), F.lpad(F.bin(F.xxhash64("doc_id")), HASH_BITS, "0"))
-    rows = docs.withColumn("_bits", bits)
-    rows = rows.join(shards, (F.substring("_bits", 1, least or 1) == F.col("_start")) & F.col("_bits").startswith(F.col("shard_bits")))
-    rows = rows.repartition("shard_bits").sortWithinPartitions("shard_bits", "_bits")
-    rows.select(*docs.columns, "shard_bits").write.partitionBy("shard_bits").parquet(folder)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), bits.alias("bits"))
+    rows = rows.join(shards, (F.substring("bits", 1, least or 1) == F.col("start")) & F.col("bits").startswith(F.col("shard_bits")))
+    # With more tasks than shards few of them write several.
+    rows = rows.repartition(TASKS_PER_SHARD * max(n_shards, 1), "shard_bits").sortWithinPartitions("shard_bits", "bits")
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "shard_bits"]
+    rows.select(*own, "shard_bits").write.partitionBy("shard_bits").parquet(folder)
 
 
 def read_shards(spark: SparkSession, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:

@@ -63,7 +63,7 @@ def test_scarce_language_does_not_shrink_the_mix(spark):
     words = {"en": "the of and that with", "fr": "le des est dans une", "de": "der und das nicht ein", "es": "el los para como pero"}
     langs = ["en"] * 400 + ["fr"] * 100 + ["de"] * 100 + ["es"] * 6
     rows = [(i, " ".join(rng.choice(words[lang].split()) for _ in range(40)), lang) for i, lang in enumerate(langs)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "0 AS _copies", "0 AS col", "0 AS rate")
     folder = session.run_dir(spark, "test")
     docs.select("doc_id").write.parquet(f"{folder}/labels.parquet")
     mixed = corpus_pipeline.mix_languages(spark, docs, folder)

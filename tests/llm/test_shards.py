@@ -35,6 +35,14 @@ def test_written_shards_and_small_tables(spark, scratch_dir):
     assert S.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_columns_named_like_those_of_the_operator(spark, scratch_dir):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('x', 100) AS text", "'own' AS shard_bits", "1 AS start", "2 AS bits", "3 AS doc")
+    S.write_shards(docs, scratch_dir, 1000)
+    back = spark.read.parquet(scratch_dir)
+    assert back.count() == 40 and back.where("shard_bits = 'own'").isEmpty()
+    assert {tuple(r) for r in back.select("start", "bits", "doc").collect()} == {(1, 2, 3)}
+
+
 def test_every_document_lies_in_its_shard_file(spark, tables, scratch_dir):
     docs = read_table(spark, tables["sf0.01"], "documents")
     want = sorted(map(tuple, docs.selectExpr("doc_id", "coalesce(octet_length(text), 0)").collect()))
