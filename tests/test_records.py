@@ -4,9 +4,10 @@ from datetime import datetime, timezone
 
 import pytest
 
+from catload import session
 from catload.operators import records as R
 from catload.schema import LINES_SCHEMA
-from catload.sources.lines import read_lines, with_seq
+from catload.sources.lines import first_lines, id_stats, read_lines, with_seq
 from tests import reference_model as M
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -115,6 +116,18 @@ def test_seq_for_sparse_ids(spark):
     assert got == {i: k for k, i in enumerate(sorted(ids))}
 
 
+def test_lines_with_gapped_ids_are_not_moved(spark, tables):
+    # Made up for the test: every third id is missing.
+    path = f"{session.run_dir(spark, 'gapped')}/lines"
+    read_lines(spark, tables["sf0.001"]).where("line_id % 3 > 0").write.parquet(path)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path)
+    stats = id_stats(lines)
+    first = first_lines(with_seq(lines, stats=stats), 10, stats)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "LessThan(line_id,15)" in plan
+    assert sorted(r["line_id"] for r in first.collect()) == [i for i in range(20) if i % 3][:10]
+
+
 def test_seq_over_many_blocks(spark):
     """Gapped ids, more than one counted block, and a far outlier."""
     ids = spark.range(2_000_000).selectExpr("id * 3 + id % 2 AS line_id").union(spark.sql("SELECT 10000000000000L AS line_id"))
