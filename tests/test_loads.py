@@ -56,6 +56,32 @@ def test_warehouse_run_is_accounted_for(spark, tables, scratch_dir):
     assert nowhere.summary["failed_batches"] == 10 and nowhere.error
 
 
+def test_warehouse_takes_many_batches_in_one_write(spark, scratch_dir, monkeypatch):
+    from catload.plans import warehouse as W
+    from catload.sinks.rehearsal import FolderWarehouse
+
+    spark.dataSource.register(FolderWarehouse)
+    raws = [GOOD, BAD] * 4 + [BAD, BAD] + [GOOD] * 10  # batches of two; the fifth holds no valid record
+    writes_made = []
+    monkeypatch.setattr(W, "export", lambda *a: writes_made.append(a) or sinks.export(*a))
+    for name, refuse, limit, statuses, most in (
+        ("every", "batch-2,batch-3", None, ["ok", "write_failed", "write_failed", "ok", "empty"] + ["ok"] * 5, 1),
+        ("some", "batch-2,batch-3", 3, ["ok", "write_failed", "write_failed", "ok", "empty", "ok"], 2),
+        ("all", ",".join(f"batch-{b}" for b in range(1, 11)), None, ["write_failed"] * 4 + ["empty"] + ["write_failed"] * 5, 1),
+    ):
+        writes_made.clear()
+        paths = RunPaths.under(f"{scratch_dir}/{name}")
+        connector = Connector("folder_warehouse", {"path": f"{scratch_dir}/{name}/warehouse", "refuse": refuse}, "label", "label_column", "report")
+        result = ingest(spark, lines_frame(spark, raws), paths, T0, 2, writer=write_batches(connector, limit))
+        ledger = spark.read.parquet(paths.ledger).orderBy("batch_id").collect()
+        assert [r["status"] for r in ledger] == statuses and len(writes_made) <= most
+        if "ok" in statuses:
+            held = spark.read.parquet(f"{scratch_dir}/{name}/warehouse")
+            assert held.count() == result.summary["rows_written"] == sum(r["n_valid"] for r in ledger if r["status"] == "ok")
+            assert "label" not in held.columns
+    assert result.error.startswith("batch-1: ") and result.summary["rows_written"] == 0
+
+
 def test_replay_completes_the_load_once(spark, tables, scratch_dir):
     paths = RunPaths.under(scratch_dir)
     ingest(spark, read_lines(spark, tables["odd"]), paths, T0, 10, failing_batches=range(2, 1000, 2))
