@@ -29,9 +29,8 @@ CLASS_MIN_WORDS = 10
 COMMON_MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.25
 MAX_COMMON_DISTANCE = 0.45
-#: Commonest words of a language, of at most so many characters.
+#: Commonest words of a language that have a bin of their own; all others share one.
 COMMON_WORDS = 40
-COMMON_LENGTH = 6
 
 #: White space but the blank.
 BREAKS = r"[\x09-\x0D]"
@@ -82,9 +81,8 @@ def divergence(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang; other columns are
     ignored): doc_id, the plain counts, base_failed, class_distance and
     common_distance (NULL below their least lengths), and kept."""
-    # Stored at once, so that the row ids are made a single time; of the words only those that can be common.
-    short = F.filter("w", lambda x: F.length(x) <= COMMON_LENGTH)
-    counts = stored(text_counts(docs).withColumn("w", short), "text-counts")
+    # Stored at once, so that the row ids are made a single time.
+    counts = stored(text_counts(docs), "text-counts")
     words = counts.select("row_id", "lang", F.explode("w").alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     totals = counts.groupBy("lang").agg(F.sum("n_words").alias("all_words"))

@@ -58,14 +58,14 @@ def classes(text):
 
 def test_distances_on_shuffled_rows(spark):
     rng = random.Random(5)
-    words = ["the", "of", "and", "in", "to", "is", *(f"thing{i}" for i in range(300))]
+    words = ["the", "of", "and", "in", "to", "is", "zwischen", *(f"thing{i}" for i in range(300))]
     rows = [(i, " ".join(rng.choice(words[: rng.choice((40, 300))]) for _ in range(rng.randrange(60, 90))), rng.choice(("en", "de"))) for i in range(120)]
     rows.append((500, " ".join(f"Uncommonly{i}," for i in range(70)), "en"))  # no common word at all
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(13)
     want = {}
     for lang in ("en", "de"):
         texts = {i: t.split() for i, t, x in rows if x == lang}
-        counted = Counter(w for t in texts.values() for w in t if len(w) <= D.COMMON_LENGTH)
+        counted = Counter(w for t in texts.values() for w in t)
         top = dict(sorted(counted.items(), key=lambda c: (-c[1], c[0]))[: D.COMMON_WORDS])
         binned = lambda ws: Counter(w if w in top else None for w in ws)
         all_words = [w for t in texts.values() for w in t]
