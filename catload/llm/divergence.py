@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catload.llm.hot_keys import join_groups
+from catload.llm.hot_keys import SMALL_GROUPS, join_groups
 from catload.session import stored
 from catload.sources.tables import read_table
 
@@ -56,52 +56,74 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(n, F.lit(0)).cast("long")).drop("h2", "h4", "h5", "h", "placed", "starts")
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """row_id, doc_id, lang and the plain counts of every row of ``docs``
-    (doc_id, text, lang; NULL texts have no words)."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("w", F.array_remove(F.split(F.regexp_replace("text", BREAKS, " "), " "), "")).withColumn("lines", F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(r"[^\x09-\x0D\x20]"))))
-    rows = _with_repeat_words(rows).withColumn("counted", F.array_join(F.regexp_extract_all("text", F.lit(COUNTED), F.lit(0)), ""))
+def _part(p: Column, q: Column) -> Column:
+    """One bin's contribution to the Jensen-Shannon divergence, in bits."""
+    half = lambda a: F.when(a > 0, a * F.log2(2 * a / (p + q))).otherwise(F.lit(0.0))
+    return (half(p) + half(q)) / 2
+
+
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(text, BREAKS, " "), " "), "")
+
+
+def language_words(texts: DataFrame) -> DataFrame:
+    """One row per language of ``texts`` (lang, text): n_rows, its commonest words
+    and their shares of all its words."""
+    words = texts.select("lang", F.explode(_words("text")).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    common = words.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("c"))
+    totals = texts.groupBy("lang").agg(F.sum(F.size(_words("text"))).alias("all_words"), F.count("*").alias("n_rows"))
+    share = F.transform("c.n", lambda n: n / F.col("all_words"))
+    return totals.join(common, "lang", "left").select("lang", "n_rows", F.col("c.word").alias("common"), share.alias("shares"))
+
+
+def _with_common_words(rows: DataFrame) -> DataFrame:
+    """Compare the words of ``w`` with ``common``: add met (the divergence over the common
+    words that the text has), p_sum and q_sum (their shares in text and language) and q_all."""
+    rows = rows.withColumn("hits", F.filter("w", lambda x: F.array_contains("common", x)))
+    rows = rows.withColumn("n_each", F.transform("common", lambda c: F.size("hits") - F.size(F.array_remove("hits", c))))
+    total = lambda values: F.coalesce(F.aggregate(values, F.lit(0.0), lambda a, x: a + x), F.lit(0.0))
+    where_met = lambda value: F.zip_with("n_each", "shares", lambda n, q: F.when(n > 0, value(n, q)).otherwise(F.lit(0.0)))
+    return rows.withColumns({
+        "met": total(where_met(lambda n, q: _part(n / F.size("w"), q))), "q_sum": total(where_met(lambda n, q: q)), "q_all": total(F.col("shares")),
+        "p_sum": F.when(F.size("hits") > 0, F.size("hits") / F.size("w")).otherwise(F.lit(0.0)),
+    })
+
+
+def text_counts(rows: DataFrame) -> DataFrame:
+    """doc_id, lang, the plain counts and the comparison of common words of every row of
+    ``rows`` (doc_id, lang, text, and common and shares of its language)."""
+    rows = rows.withColumn("w", _words("text")).withColumn("lines", F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(r"[^\x09-\x0D\x20]"))))
+    rows = _with_common_words(_with_repeat_words(rows)).withColumn("counted", F.array_join(F.regexp_extract_all("text", F.lit(COUNTED), F.lit(0)), ""))
     pattern = lambda p: F.regexp_count("counted", F.lit(p)).cast("long")
     return rows.select(
-        "row_id", "doc_id", "lang", "w", F.size("w").cast("long").alias("n_words"), F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
+        "doc_id", "lang", F.size("w").cast("long").alias("n_words"), F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         pattern(r"[#*$%&|<>]").alias("n_symbols"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
+        "n_repeat_words", "met", "p_sum", "q_sum", "q_all",
         F.length("text").cast("long").alias("n_chars"), pattern("[A-Z]").alias("upper"), pattern("[0-9]").alias("digits"), pattern(r"[!-\"'-),-/:;?@\[-`{}~]").alias("marks"),
     )
 
 
-def _part(p: Column, q: Column) -> Column:
-    """One bin's contribution to the Jensen-Shannon divergence, in bits."""
-    half = lambda a: F.when(a > 0, a * F.log2(2 * a / (p + q))).otherwise(F.lit(0.0))
-    return (half(p) + half(q)) / 2
-
-
 def divergence(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang; other columns are
     ignored): doc_id, the plain counts, base_failed, class_distance and
     common_distance (NULL below their least lengths), and kept."""
-    # Stored at once, so that the row ids are made a single time.
-    counts = stored(text_counts(docs), "text-counts")
-    words = counts.select("row_id", "lang", F.explode("w").alias("word"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    totals = counts.groupBy("lang").agg(F.sum("n_words").alias("all_words"))
-    common = words.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
-    common = stored(common.join(totals, "lang").select("lang", "word", (F.col("n") / F.col("all_words")).alias("q")), "common-words")
-    n_words = counts.select("row_id", "n_words")
-    found = words.join(common, ["lang", "word"]).groupBy("row_id", "word").agg(F.count("*").alias("n"), F.first("q").alias("q"))
-    p = F.col("n") / F.col("n_words")
-    found = found.join(n_words, "row_id").groupBy("row_id").agg(F.sum(_part(p, F.col("q"))).alias("met"), F.sum(p).alias("p_sum"), F.sum("q").alias("q_sum"))
-    counts = counts.drop("w")
+    texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    languages = stored(language_words(texts), "common-words")
+    n_rows = languages.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
+    # Words are compared where the text is read, so neither words nor texts are stored.
+    known = join_groups(texts, languages, ["lang"], n_rows, "n_rows", SMALL_GROUPS // COMMON_WORDS)
+    counts = stored(text_counts(known), "text-counts")
 
     blanks = F.col("n_chars") - F.col("word_chars")
     classes = counts.withColumn("symbols", F.col("n_symbols")).withColumn("blanks", blanks)
     classes = classes.withColumn("others", F.greatest(F.lit(0), F.col("n_chars") - F.col("upper") - F.col("digits") - F.col("marks") - F.col("symbols") - F.col("blanks")))
     means = classes.groupBy("lang").agg(*[F.sum(c).alias(f"{c}_all") for c in CLASSES], F.sum("n_chars").alias("chars_all"), F.count("*").alias("n_rows"))
     share = lambda c: _part(F.col(c) / F.greatest("n_chars", F.lit(1)), F.col(f"{c}_all") / F.greatest("chars_all", F.lit(1)))
-    means = stored(means.join(common.groupBy("lang").agg(F.sum("q").alias("q_all")), "lang", "left"), "language-means")
+    means = stored(means, "language-means")
     # Most rows may be in one language.
-    scored = join_groups(classes, means, ["lang"], classes.count(), "n_rows").join(found, "row_id", "left").fillna(0.0, ["met", "p_sum", "q_sum", "q_all"])
+    scored = join_groups(classes, means, ["lang"], n_rows, "n_rows")
     # Common words that the text lacks, and all other words as one bin.
     rest = _part(F.greatest(F.lit(0.0), 1 - F.col("p_sum")), F.greatest(F.lit(0.0), 1 - F.col("q_all")))
     common_distance = F.sqrt(F.greatest(F.lit(0.0), F.col("met") + (F.col("q_all") - F.col("q_sum")) / 2 + rest))

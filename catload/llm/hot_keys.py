@@ -11,14 +11,14 @@ SMALL_GROUPS = 250_000
 HOT_SHARE = 1e-4
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], n_rows: int, size: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], n_rows: int, size: str, small: int = SMALL_GROUPS) -> DataFrame:
     """Left join of ``rows`` with ``groups``, which has each key once and in
     ``size`` the number of rows with it (of ``n_rows`` in all).
 
-    Few groups are broadcast. Of many, only the hot ones are, so that no key
+    Up to ``small`` groups are broadcast. Of more, only the hot ones are, so that no key
     gathers a large share of the rows in one task, and the rest is shuffled.
     """
-    if groups.count() <= SMALL_GROUPS:
+    if groups.count() <= small:
         return rows.join(F.broadcast(groups), on, "left")
     is_hot = F.col(size) >= F.lit(n_rows * HOT_SHARE)
     met = rows.join(F.broadcast(groups.where(is_hot)), on, "left")

@@ -79,3 +79,12 @@ def test_distances_on_shuffled_rows(spark):
         near = want[r["doc_id"]]
         assert math.isclose(r["class_distance"], near[0], abs_tol=1e-6) and math.isclose(r["common_distance"], near[1], abs_tol=1e-6)
         assert r["kept"] == (not r["base_failed"] and near[0] <= D.MAX_CLASS_DISTANCE and near[1] <= D.MAX_COMMON_DISTANCE)
+
+
+def test_neither_words_nor_texts_are_stored(spark, monkeypatch):
+    kept = {}
+    stored = D.stored
+    monkeypatch.setattr(D, "stored", lambda df, label: kept.setdefault(label, stored(df, label)))
+    docs = spark.createDataFrame([(1, "the house by the river", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    assert D.divergence(docs).count() == 2
+    assert {t for _, t in kept["text-counts"].drop("lang").dtypes} <= {"bigint", "double"}
