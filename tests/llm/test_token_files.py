@@ -17,6 +17,19 @@ def test_planes_round_trip():
         assert (T.from_planes(planes, len(ids)) == ids).all()
 
 
+def test_each_word_is_encoded_once_and_ids_are_exact():
+    # Texts made up for the test, with all kinds of white space beside blanks.
+    beside = ["a", "é", "漢", "ひ", "“", "🙂", ".", "'ll", "7", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\ufeff", "<|endoftext|>"]
+    texts = ["", " ", *(f"{x}{a} {b}y word, word's word_" for a in beside for b in beside for x in ("", "x"))]
+    encoder, given = T.PieceEncoder(T.default_tokenizer()), []
+    encode_words = encoder._word_ids
+    encoder._word_ids = lambda words: given.extend(words.to_pylist()) or encode_words(words)
+    want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in want]
+    assert "word" in given and len(given) == len(set(given))
+    assert encoder.encode([]) == []
+
+
 def test_files_hold_every_id(spark, monkeypatch):
     monkeypatch.setattr(T, "BLOCK_IDS", 64)
     monkeypatch.setattr(T, "SEGMENT_IDS", 300)
