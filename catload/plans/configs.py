@@ -25,6 +25,8 @@ from catload.sources.lines import id_stats, spread
 
 CONFIG = "source_config"
 TARGETS_AT_ONCE = 4
+#: A task stores so many converted lines of one config together, so that a target is read from its own files.
+LINES_TOGETHER = 10_000
 
 
 def config_target(folder: str, config: str) -> str:
@@ -62,7 +64,9 @@ def load_configs(spark: SparkSession, lines: DataFrame, folder: str, at: datetim
     parsed = parse_lines(spread(with_config_seq(lines)))
     kept = normalize(parsed, at, keep=(CONFIG, "seq", "source_file", "line_no", "raw"))
     records = B.assign_batches(kept.withColumn("raw", F.when(F.col("reject_reason").isNotNull(), F.col("raw"))), batch_size)
-    records = stored(records.repartition(CONFIG, F.floor(F.col("seq") / sinks.ROWS_PER_FILE)), "converted-configs")
+    # With four times as many tasks as there are such groups, few of them meet in one task.
+    tasks = max(spark.sparkContext.defaultParallelism, 4 * (lines.count() // LINES_TOGETHER + 1))
+    records = stored(records.repartition(tasks, CONFIG, F.floor(F.col("seq") / LINES_TOGETHER)), "converted-configs")
 
     planned = stored(attempted_batches(B.batch_ledger(records, within=(CONFIG,)), max_batches), "planned-configs")
     tried = records.join(planned.select(CONFIG, "batch_id"), [CONFIG, "batch_id"], "left_semi") if B.effective_limit(max_batches) else records

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from catload.jobs import common as C
 from catload.jobs import writes
+from catload.plans import configs as G
 from catload.plans import ingest as I
 from catload.plans.configs import config_target, load_configs
 from catload.plans.ingest import RunPaths, ingest, replay_failed
 from catload.plans.warehouse import Connector, write_batches
 from catload.schema import DATA_COLUMNS, TARGET_COLUMNS
+from catload.session import stored
 from catload.sinks import tables as sinks
 from catload.sources.lines import first_lines, id_stats, read_lines, with_seq
 from tests import reference_model as R
@@ -139,6 +141,16 @@ def test_one_config_fails_alone(spark, scratch_dir):
     assert got == {"a": (0, 1, 0), "b": (1, 0, 1)}
 
 
+def test_no_task_stores_a_whole_large_config(spark, scratch_dir, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(G, "LINES_TOGETHER", 50)
+    monkeypatch.setattr(G, "stored", lambda df, label: kept.setdefault(label, stored(df, label)))
+    lines = lines_frame(spark, [GOOD] * 1000).withColumn("source_file", F.lit("one/file"))
+    assert load_configs(spark, lines, scratch_dir, T0).first()["rows_written"] == 1000
+    sizes = [r["count"] for r in kept["converted-configs"].groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 250
+
+
 def test_a_trial_reads_only_its_own_range(spark, scratch_dir, monkeypatch):
     ranges = []
     monkeypatch.setattr(I, "first_lines", lambda numbered, n, stats: ranges.append(n) or first_lines(numbered, n, stats))
